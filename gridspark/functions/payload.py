@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridspark.functions.times import ISO_UTC_OFFSET, try_parse_weather_time
+from gridspark.functions.times import try_parse_weather_time
 from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS, PAYLOAD
 
 # The reference provider of every parameter value.
@@ -42,45 +42,48 @@ def parse_payload(payload="payload") -> Column:
     return F.from_json(c, PAYLOAD, {"mode": "PERMISSIVE"})
 
 
-def _bad_time(hour: Column) -> Column:
-    text = hour["time"]
-    ok = text.isNotNull() & text.rlike(ISO_UTC_OFFSET) & try_parse_weather_time(text).isNotNull()
-    return ~F.coalesce(ok, F.lit(False))
+# Per-element failure codes; the smallest code over all elements decides the
+# response's reason: a bad time anywhere wins, then the first missing
+# parameter in list order, then the first parameter without the provider key.
+_OK = 999
+_BAD_TIME_CODE = 0
+_MISSING_PARAMETER_BASE = 100
+_MISSING_SG_BASE = 200
 
 
-def _first_failing(hours: Column, parameters: list[str], failing) -> Column:
-    """Name of the first parameter (in list order) failing in any hour element."""
-    branches = None
-    for p in parameters:
-        cond = F.exists(hours, lambda h, p=p: failing(h[p]))
-        branches = F.when(cond, F.lit(p)) if branches is None else branches.when(cond, F.lit(p))
-    return branches
+def _element_code(hour: Column, n_params: Column) -> Column:
+    """Failure code of one ``hours`` element (``_OK`` when it passes every rule).
+
+    ``n_params`` is how many leading parameters of the forecast list apply:
+    the history list is the first four of them.
+    """
+    code = F.when(try_parse_weather_time(hour["time"]).isNull(), F.lit(_BAD_TIME_CODE))
+    for i, p in enumerate(FORECAST_PARAMETERS):
+        code = code.when((F.lit(i) < n_params) & hour[p].isNull(), F.lit(_MISSING_PARAMETER_BASE + i))
+    for i, p in enumerate(FORECAST_PARAMETERS):
+        code = code.when((F.lit(i) < n_params) & ~F.map_contains_key(hour[p], F.lit(PROVIDER)),
+                         F.lit(_MISSING_SG_BASE + i))
+    return code.otherwise(F.lit(_OK))
 
 
 def rule_check(hours: Column, kind: Column) -> Column:
     """``struct<reason, parameter>`` of the first broken rule, or nulls when the body is valid.
 
-    ``hours`` is the parsed array; ``kind`` selects the parameter list.
+    ``hours`` is the parsed array; ``kind`` selects the parameter list.  One
+    pass over the array computes each element's failure code, and the
+    minimum over the array is the response's.
     """
-    def missing_param(m: Column) -> Column:
-        return m.isNull()
-
-    def missing_sg(m: Column) -> Column:
-        return ~F.map_contains_key(m, F.lit(PROVIDER))
-
-    def by_kind(build) -> Column:
-        return (F.when(kind == F.lit(FORECAST), build(FORECAST_PARAMETERS))
-                .otherwise(build(HISTORY_PARAMETERS)))
-
-    param_missing = by_kind(lambda ps: _first_failing(hours, ps, missing_param))
-    sg_missing = by_kind(lambda ps: _first_failing(hours, ps, missing_sg))
+    n_params = F.when(kind == F.lit(FORECAST), F.lit(len(FORECAST_PARAMETERS))) \
+        .otherwise(F.lit(len(HISTORY_PARAMETERS)))
+    worst = F.array_min(F.transform(hours, lambda h: _element_code(h, n_params)))
+    names = F.array(*[F.lit(p) for p in FORECAST_PARAMETERS])
     reason = (F.when(hours.isNull(), F.lit(NO_HOURS))
-              .when(F.exists(hours, _bad_time), F.lit(BAD_TIME))
-              .when(param_missing.isNotNull(), F.lit(MISSING_PARAMETER))
-              .when(sg_missing.isNotNull(), F.lit(MISSING_SG)))
-    parameter = (F.when(reason == F.lit(MISSING_PARAMETER), param_missing)
-                 .when(reason == F.lit(MISSING_SG), sg_missing))
-    return F.struct(reason.alias("reason"), parameter.alias("parameter"))
+              .when(worst == F.lit(_BAD_TIME_CODE), F.lit(BAD_TIME))
+              .when(worst < F.lit(_MISSING_SG_BASE), F.lit(MISSING_PARAMETER))
+              .when(worst < F.lit(_OK), F.lit(MISSING_SG)))
+    parameter = (F.when(hours.isNull() | (worst == F.lit(_BAD_TIME_CODE)) | (worst >= F.lit(_OK)), F.lit(None))
+                 .otherwise(F.element_at(names, (worst % F.lit(100)).cast("int") + 1)))
+    return F.struct(reason.alias("reason"), parameter.cast("string").alias("parameter"))
 
 
 def provider_value(hour: Column, parameter: str) -> Column:

@@ -19,6 +19,7 @@ from gridspark.plans import generation as gen_plans
 from gridspark.plans import sites as site_plans
 from gridspark.plans import utilisation as util_plans
 from gridspark.plans import weather as weather_plans
+from gridspark.session import new_run_dir
 from gridspark.sources.tables import read_fuel_readings, read_site_register, read_weather_responses
 
 # Standard report settings.
@@ -254,3 +255,101 @@ def hourly_wind_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     wind = domestic_generation_share(spark, tables_dir).where("name = 'Wind'")
     hours, _ = weather_plans.weather_history(read_weather_responses(spark, tables_dir), INGEST_TIME)
     return reports.hourly_wind_weather(wind, hours)
+
+
+def weather_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    ingested_at: str = INGEST_TIME) -> DataFrame:
+    """Valid history responses flattened to hours and written with their rejects; returns the hours."""
+    from gridspark.sinks.ingest import ingest_weather_history
+    out_dir = out_dir or new_run_dir(spark, "weather_history")
+    return ingest_weather_history(spark, read_weather_responses(spark, tables_dir), out_dir, ingested_at)
+
+
+def ingest_weather_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             ingested_at: str = INGEST_TIME) -> DataFrame:
+    """Valid forecast responses flattened to hours and written with their rejects; returns the hours."""
+    from gridspark.sinks.ingest import ingest_weather_forecasts as ingest
+    out_dir = out_dir or new_run_dir(spark, "ingest_weather_forecasts")
+    return ingest(spark, read_weather_responses(spark, tables_dir), out_dir, ingested_at)
+
+
+def ingest_generation_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed readings written partitioned by settlement day, rejects quarantined; returns the typed table."""
+    from gridspark.sinks.ingest import ingest_generation_readings as ingest
+    out_dir = out_dir or new_run_dir(spark, "ingest_generation_readings")
+    return ingest(spark, read_fuel_readings(spark, tables_dir), out_dir)
+
+
+def ingest_site_register(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The register's 17 working columns written as a typed table; returns it."""
+    from gridspark.sinks.ingest import ingest_site_register as ingest
+    out_dir = out_dir or new_run_dir(spark, "ingest_site_register")
+    return ingest(spark, read_site_register(spark, tables_dir), out_dir)
+
+
+def publish_daily_fuel_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             dates: list[str] | None = None) -> DataFrame:
+    """Daily domestic fuel statistics published partitioned by settlement day; returns the table."""
+    from gridspark.sinks.ingest import publish_daily_fuel_stats as publish
+    out_dir = out_dir or new_run_dir(spark, "publish_daily_fuel_stats")
+    return publish(spark, read_fuel_readings(spark, tables_dir), fuel_dimension(spark), out_dir, dates)
+
+
+def write_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 as_of: str = CAPACITY_AS_OF, ingested_at: str = INGEST_TIME) -> DataFrame:
+    """All three storage layers written; returns the manifest of written tables and row counts."""
+    from gridspark.sinks.layers import write_layers as write
+    out_dir = out_dir or new_run_dir(spark, "write_layers")
+    return write(spark, read_fuel_readings(spark, tables_dir), read_site_register(spark, tables_dir),
+                 read_weather_responses(spark, tables_dir), out_dir, as_of, ingested_at)
+
+
+# --- streaming --------------------------------------------------------------
+
+def _landing(tables_dir: str, name: str) -> str:
+    """Stream source path for a landed table: the table's files matched by a glob.
+
+    A landing folder holding many files works the same way; each new file is
+    picked up by the next micro-batch.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
+def generation_mix_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                               source: str | None = None) -> DataFrame:
+    """Generation mix kept current from the landing stream; runs until caught up and returns the table."""
+    from gridspark.streaming import generation as stream_gen
+    state_dir = state_dir or new_run_dir(spark, "generation_mix_incremental")
+    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"))
+    stream_gen.start_generation_mix_incremental(stream, state_dir, fuel_dimension(spark)).awaitTermination()
+    return stream_gen.read_generation_mix(spark, state_dir)
+
+
+def daily_fuel_stats_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                            source: str | None = None) -> DataFrame:
+    """Domestic daily fuel statistics kept current from the landing stream; returns the table."""
+    from gridspark.streaming import generation as stream_gen
+    state_dir = state_dir or new_run_dir(spark, "daily_fuel_stats_stream")
+    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"))
+    stream_gen.start_daily_fuel_stats_stream(stream, state_dir, fuel_dimension(spark)).awaitTermination()
+    return stream_gen.read_daily_fuel_stats(spark, state_dir)
+
+
+def weather_history_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                           source: str | None = None, ingested_at: str = INGEST_TIME) -> DataFrame:
+    """History responses flattened as they land; returns the hourly table."""
+    from gridspark.streaming import weather as stream_weather
+    state_dir = state_dir or new_run_dir(spark, "weather_history_stream")
+    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"))
+    stream_weather.start_weather_history_stream(stream, state_dir, ingested_at).awaitTermination()
+    return stream_weather.read_weather_history(spark, state_dir)
+
+
+def latest_forecast_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          source: str | None = None) -> DataFrame:
+    """Freshest forecast per point and hour, merged as responses land; returns the stored table."""
+    from gridspark.streaming import weather as stream_weather
+    state_dir = state_dir or new_run_dir(spark, "latest_forecast_merge")
+    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"))
+    stream_weather.start_latest_forecast_merge(stream, state_dir).awaitTermination()
+    return stream_weather.read_latest_forecast(spark, state_dir)
