@@ -1,7 +1,7 @@
 """The three storage layers: landed copies, typed clean tables and published reports.
 
-``landed``   raw rows exactly as received, partitioned by landing day, so a
-             new day of landings adds partitions and never rewrites old ones;
+``landed``   raw rows exactly as received, partitioned by landing month, so a
+             new month of landings adds partitions and never rewrites old ones;
 ``clean``    typed tables with rejects quarantined beside them;
 ``reports``  the published daily fuel statistics, wind utilisation and
              cumulative capacity.
@@ -49,11 +49,11 @@ def write_landed(readings: DataFrame, register: DataFrame, responses: DataFrame,
         "site_register": f"{root}/{LANDED}/site_register",
         "weather_responses": f"{root}/{LANDED}/weather_responses",
     }
-    write_partitioned(readings.withColumn("landed_day", F.to_date("landed_at")), paths["fuel_readings"],
-                      ["landed_day"])
+    write_partitioned(readings.withColumn("landed_month", F.date_format("landed_at", "yyyy-MM")), paths["fuel_readings"],
+                      ["landed_month"])
     write_table(register, paths["site_register"], mode="overwrite")
-    write_partitioned(responses.withColumn("landed_day", F.to_date("landed_at")), paths["weather_responses"],
-                      ["landed_day"])
+    write_partitioned(responses.withColumn("landed_month", F.date_format("landed_at", "yyyy-MM")), paths["weather_responses"],
+                      ["landed_month"])
     return paths
 
 
