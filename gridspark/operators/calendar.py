@@ -20,23 +20,33 @@ def daily_capacity_additions(sites: DataFrame, date_col: str = "date_operational
                  .alias("daily_installed_capacity_mw")))
 
 
-def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                  totals: DataFrame | None = None) -> DataFrame:
     """Running sum of ``value_col`` in ``order_col`` order (one row per ``order_col`` value).
 
     ``order_col`` is a date.  Rather than one unpartitioned window (which
     moves every row into a single task), the sum runs in two levels: each
-    calendar year's total is offset by the sum of all earlier years (a tiny
-    table with one row per year), and a window partitioned by year adds the
-    running sum within the year.  Years are processed in parallel.
+    calendar year starts from the sum of all earlier years (a tiny table with
+    one row per year), and a window partitioned by year adds the running sum
+    within the year.  Years are processed in parallel.
+
+    ``totals`` optionally supplies the rows whose per-year sums form the
+    offsets (columns ``order_col`` and ``value_col``), when a smaller table
+    than ``df`` has the same sums (for example the sparse additions behind a
+    dense calendar).
     """
+    value = F.coalesce(F.col(value_col), F.lit(0.0))
     blocked = df.withColumn("_year", F.year(F.col(order_col)))
-    year_totals = blocked.groupBy("_year").agg(F.sum(F.coalesce(F.col(value_col), F.lit(0.0))).alias("_year_sum"))
+    source = totals if totals is not None else df
+    year_sums = source.groupBy(F.year(F.col(order_col)).alias("_year")).agg(F.sum(value).alias("_year_sum"))
+    years = blocked.select("_year").distinct().join(year_sums, on="_year", how="left")
     earlier = Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = year_totals.select(
-        "_year", F.coalesce(F.sum("_year_sum").over(earlier), F.lit(0.0)).alias("_offset"))
+    offsets = years.select(
+        "_year", F.coalesce(F.sum(F.coalesce(F.col("_year_sum"), F.lit(0.0))).over(earlier), F.lit(0.0))
+        .alias("_offset"))
     within = Window.partitionBy("_year").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     return (blocked.join(offsets, on="_year", how="inner")
-            .withColumn(out_col, F.col("_offset") + F.sum(F.coalesce(F.col(value_col), F.lit(0.0))).over(within))
+            .withColumn(out_col, F.col("_offset") + F.sum(value).over(within))
             .drop("_year", "_offset"))
 
 
@@ -68,10 +78,12 @@ def cumulative_capacity(sites: DataFrame, as_of, date_col: str = "date_operation
     before it: the calendar is left-joined to the daily additions and one
     running sum carries the total across days without additions.  Sites
     dated after ``as_of`` appear on no row.  Both join sides have at most one
-    row per calendar day.
+    row per calendar day, and the calendar, the additions and the yearly
+    offsets all derive from one daily aggregate of the sites.
     """
-    additions = daily_capacity_additions(sites, date_col, capacity_col) \
-        .where(F.col("date") <= date_literal(as_of))
-    dense = date_spine(sites, as_of, date_col).join(additions, on="date", how="left")
-    return running_total(dense, "date", "daily_installed_capacity_mw", "cumulative_installed_capacity_mw") \
+    all_days = daily_capacity_additions(sites, date_col, capacity_col)
+    additions = all_days.where(F.col("date") <= date_literal(as_of))
+    dense = date_spine(all_days, as_of, "date").join(additions, on="date", how="left")
+    return running_total(dense, "date", "daily_installed_capacity_mw", "cumulative_installed_capacity_mw",
+                         totals=additions) \
         .select("date", "cumulative_installed_capacity_mw")
