@@ -146,3 +146,30 @@ def with_wgs84(df: DataFrame, x: str = "x_coordinate", y: str = "y_coordinate",
         longitude: F.degrees(F.atan2(wy, wx)),
     })
     return out.drop(*[name for name in out.columns if name.startswith(p)])
+
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def with_nearest_centre(df: DataFrame, centres: list[tuple[float, float]], latitude: str = "latitude",
+                        longitude: str = "longitude", index: str = "centre", distance: str = "centre_km") -> DataFrame:
+    """Add the index of the nearest (lat, lon) centre by great-circle distance, and that distance in km.
+
+    Points and centres are compared as unit vectors: the nearest centre has
+    the largest dot product, three multiplications per centre.  The centres
+    are literals inside one ``least`` over (negated dot, index) structs, so
+    each row is labelled locally; ties go to the lower index.
+    """
+    lat, lon = F.radians(F.col(latitude).cast("double")), F.radians(F.col(longitude).cast("double"))
+    out = df.withColumns({"_ux": F.cos(lat) * F.cos(lon), "_uy": F.cos(lat) * F.sin(lon), "_uz": F.sin(lat)})
+    parts = []
+    for j, (clat, clon) in enumerate(centres):
+        a, b = math.radians(clat), math.radians(clon)
+        cx, cy, cz = math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
+        parts.append(f"named_struct('d', -(_ux * ({cx!r}) + _uy * ({cy!r}) + _uz * ({cz!r})), 'j', {j})")
+    best = parts[0] if len(parts) == 1 else f"least({', '.join(parts)})"
+    out = out.withColumn("_best", F.expr(best))
+    chord = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) + F.lit(2.0) * F.col("_best.d")))
+    return (out.withColumn(index, F.col("_best.j"))
+            .withColumn(distance, F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / 2)))
+            .drop("_ux", "_uy", "_uz", "_best"))

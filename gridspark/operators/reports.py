@@ -100,3 +100,56 @@ def hourly_wind_weather(wind_share: DataFrame, weather: DataFrame) -> DataFrame:
     return (wind.where(F.col("readings") > 0)
             .join(obs.where(F.col("weather_rows") > 0), on="hour", how="inner")
             .select("hour", "wind_generation_mw", "readings", "mean_wind_speed", "weather_rows"))
+
+
+def wind_weather_by_cluster(labelled_sites: DataFrame, weather: DataFrame, wind_share: DataFrame,
+                            max_distance_km: float = 50.0) -> DataFrame:
+    """Hourly observed wind at each wind-site cluster against national wind output.
+
+    ``labelled_sites`` are clean wind sites with a ``cluster`` label;
+    ``weather`` are valid hourly weather rows (point, ``time``, values);
+    ``wind_share`` are domestic readings of Wind with shares.
+
+    Each weather point is attached to the nearest cluster centre (plain mean
+    position of the cluster's sites) when it lies within ``max_distance_km``.
+    The centres are one row per cluster (bounded by k) and are applied as
+    literals, so the weather rows are labelled where they are.  Per (cluster,
+    hour): mean wind speed, circular mean wind direction, number of weather
+    rows and points; joined to the national hourly mean wind output and mean
+    domestic wind share on the hour.
+    """
+    from gridspark.functions.geo import with_nearest_centre
+
+    centres = (labelled_sites.groupBy("cluster")
+               .agg(F.avg("latitude").alias("cluster_latitude"), F.avg("longitude").alias("cluster_longitude"),
+                    F.sum("installed_capacity_mw").alias("cluster_capacity_mw"),
+                    F.count(F.lit(1)).alias("sites")))
+    centre_rows = centres.orderBy("cluster").collect()
+    if not centre_rows:
+        return centres.select("cluster").limit(0)
+    index = [int(r["cluster"]) for r in centre_rows]
+    label = F.array(*[F.lit(c) for c in index])
+    # Label each distinct weather point once, then attach labels to its hours.
+    points = weather.select("latitude", "longitude").distinct()
+    near = (with_nearest_centre(points, [(r["cluster_latitude"], r["cluster_longitude"]) for r in centre_rows])
+            .where(F.col("centre_km") <= F.lit(max_distance_km))
+            .select("latitude", "longitude", F.element_at(label, F.col("centre") + 1).cast("int").alias("cluster")))
+    located = weather.join(near, on=["latitude", "longitude"], how="inner")
+    rad = F.radians(F.col("windDirection"))
+    per_hour = (located.groupBy("cluster", F.col("time").alias("hour"))
+                .agg(F.avg("windSpeed").alias("mean_wind_speed"),
+                     F.avg(F.sin(rad)).alias("_s"), F.avg(F.cos(rad)).alias("_c"),
+                     F.count("windSpeed").alias("weather_rows"),
+                     F.countDistinct("latitude", "longitude").alias("weather_points")))
+    per_hour = per_hour.withColumn(
+        "mean_wind_direction",
+        F.when(F.col("_s").isNotNull(), F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0)))).drop("_s", "_c")
+    national = (wind_share.withColumn("hour", floor_hour(parse_start_time("startTime")))
+                .groupBy("hour")
+                .agg(F.avg("generation").alias("national_wind_generation_mw"),
+                     F.avg("percentage_of_total_generation").alias("national_wind_share")))
+    return (per_hour.join(centres, on="cluster", how="inner")
+            .join(national, on="hour", how="inner")
+            .select("cluster", "hour", "cluster_latitude", "cluster_longitude", "cluster_capacity_mw", "sites",
+                    "weather_points", "weather_rows", "mean_wind_speed", "mean_wind_direction",
+                    "national_wind_generation_mw", "national_wind_share"))
