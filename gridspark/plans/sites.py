@@ -44,13 +44,14 @@ def assign_stand_in_clusters(clean: DataFrame, k: int = DEFAULT_CLUSTERS) -> Dat
 def wind_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> DataFrame:
     """Clean wind sites with ``technology_type_int`` and a k-means ``cluster`` label.
 
-    Raises ``ValueError`` when fewer than ``k`` sites remain.
+    Raises ``ValueError`` when fewer than ``k`` sites remain.  The label is
+    computed on the site rows themselves (centroids as literals), so the
+    full site columns never go through a join.
     """
     coded = clustering.encode_technology(clean)
-    features = clustering.standardize_coordinates(coded)
-    centroids = clustering.fit_kmeans(features, k=k, seed=seed)
-    labels = clustering.assign_clusters(features, centroids).select("ref_id", "cluster")
-    return coded.join(labels, on="ref_id", how="inner").select(*coded.columns, "cluster")
+    scaled = clustering.with_scaled_coordinates(coded)
+    centroids = clustering.fit_kmeans(clustering.standardize_coordinates(coded), k=k, seed=seed)
+    return scaled.withColumn("cluster", clustering.nearest_centroid(centroids)).select(*coded.columns, "cluster")
 
 
 def cluster_centers(clean: DataFrame, labels: DataFrame) -> DataFrame:
