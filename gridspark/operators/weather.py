@@ -1,4 +1,14 @@
-"""Relational steps on landed point-weather responses."""
+"""Relational steps on landed point-weather responses.
+
+Copies of a response (rows sharing a ``response_id``) are identical rows.
+Rather than de-duplicating whole responses, which would shuffle every raw
+JSON body, each row is parsed and checked where it lies (a narrow step) and
+only the outputs are de-duplicated: hour rows on (``response_id``, element
+position), rejects on ``response_id``.  Outputs are much smaller than the
+bodies, a time-range filter runs before the de-duplication shuffle, and
+aggregates that keep the freshest row need no de-duplication at all, since
+a repeated copy cannot change a maximum.
+"""
 
 from __future__ import annotations
 
@@ -12,90 +22,115 @@ from gridspark.functions.times import try_parse_weather_time, utc_literal
 from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS
 
 REJECT_COLUMNS = ["response_id", "kind", "reason", "parameter"]
+POSITION = "_pos"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``: copies of a response are identical rows.
-
-    Implemented as an aggregate keyed by ``response_id`` with map-side
-    partial aggregation, so a response landed many times collapses before
-    the shuffle.
-    """
+    """One row per ``response_id`` (a partial aggregate, so copies collapse map-side)."""
     return responses.dropDuplicates(["response_id"])
 
 
 def checked_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
-    """Distinct responses (of ``kind`` if given) with the parsed body and its rule check.
+    """Responses (of ``kind`` if given) with the parsed body and its rule check, row by row.
 
     Adds ``_hours`` (the parsed array) and ``_check`` (first broken rule,
-    nulls when valid).  The kind filter runs before de-duplication and
-    parsing, so it reaches the Parquet scan.
+    nulls when valid).  The kind filter reaches the Parquet scan.  Copies
+    are kept; de-duplicate the outputs (:func:`rejected`, :func:`valid_hours`).
     """
     if kind is not None:
         responses = responses.where(F.col("kind") == F.lit(kind))
     body = parse_payload("payload")
-    return (distinct_responses(responses)
+    return (responses
             .withColumn("_hours", body["hours"])
             .withColumn("_check", rule_check(F.col("_hours"), F.col("kind"))))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """Responses that break a rule: ``response_id``, ``kind``, ``reason``, ``parameter``."""
+    """Responses that break a rule, once each: ``response_id``, ``kind``, ``reason``, ``parameter``."""
     return (checked.where(F.col("_check.reason").isNotNull())
             .select("response_id", "kind", F.col("_check.reason").alias("reason"),
-                    F.col("_check.parameter").alias("parameter")))
+                    F.col("_check.parameter").alias("parameter"))
+            .dropDuplicates(["response_id"]))
 
 
 def valid_hours(checked: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
     """One row per hour element of each valid response, with ``time`` and the provider values.
 
-    ``keep`` lists response columns carried onto every hour row.
+    ``keep`` lists response columns carried onto every hour row.  The
+    element position is kept in ``_pos`` so copies can be removed later
+    with :func:`distinct_hours`.
     """
     keep = keep if keep is not None else ["response_id", "latitude", "longitude"]
     params = parameters_for(kind)
     hours = (checked.where(F.col("_check.reason").isNull())
-             .select(*keep, F.explode("_hours").alias("_h")))
+             .select(*keep, F.posexplode("_hours").alias(POSITION, "_h")))
     return hours.select(
-        *keep,
+        *keep, POSITION,
         try_parse_weather_time(F.col("_h.time")).alias("time"),
         *[provider_value(F.col("_h"), p).cast("double").alias(p) for p in params])
 
 
+def distinct_hours(hours: DataFrame) -> DataFrame:
+    """Drop copies of hour rows (same response and element position) and the position column."""
+    return hours.dropDuplicates(["response_id", POSITION]).drop(POSITION)
+
+
 def flatten_weather(responses: DataFrame) -> DataFrame:
-    """Every distinct response of both kinds, one row per ``hours`` element, without validation.
+    """Every response of both kinds, one row per ``hours`` element, without validation.
 
     Bodies that are not an object with an ``hours`` array give no rows.
     Values are the ``sg`` provider's, null when the parameter or entry is
-    absent.  ``time_text`` is the element's time text as given.
+    absent.  ``time_text`` is the element's time text as given.  Copies of a
+    response give their rows once.
     """
     body = parse_payload("payload")
-    return (distinct_responses(responses)
-            .select("response_id", "kind", "latitude", "longitude", F.explode(body["hours"]).alias("_h"))
+    rows = (responses
             .select("response_id", "kind", "latitude", "longitude",
+                    F.posexplode(body["hours"]).alias(POSITION, "_h"))
+            .select("response_id", "kind", "latitude", "longitude", POSITION,
                     F.col("_h.time").alias("time_text"),
                     *[provider_value(F.col("_h"), p).cast("double").alias(p) for p in HISTORY_PARAMETERS]))
+    return distinct_hours(rows)
 
 
 def validate_weather(responses: DataFrame) -> DataFrame:
-    """Distinct responses that break the payload rules, with the first reason and parameter."""
+    """Responses that break the payload rules, once each, with the first reason and parameter."""
     return rejected(checked_responses(responses))
 
 
-def history_hours(responses: DataFrame) -> DataFrame:
-    """Hour rows of valid history responses."""
-    return valid_hours(checked_responses(responses, HISTORY), HISTORY)
+def history_hours(responses: DataFrame, start=None, end=None) -> DataFrame:
+    """Hour rows of valid history responses, once each, optionally within ``[start, end]``.
+
+    The time range is applied before copies are removed, so only hours in
+    range are shuffled.
+    """
+    hours = valid_hours(checked_responses(responses, HISTORY), HISTORY)
+    if start is not None or end is not None:
+        hours = filter_time_range(hours, start, end)
+    return distinct_hours(hours)
 
 
-def forecast_hours(responses: DataFrame) -> DataFrame:
-    """Hour rows of valid forecast responses, with ``requested_at``."""
-    return valid_hours(checked_responses(responses, FORECAST), FORECAST,
-                       keep=["response_id", "latitude", "longitude", "requested_at"]) \
-        .select("response_id", "latitude", "longitude", "requested_at", "time", *FORECAST_PARAMETERS)
+def forecast_hours(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """Hour rows of valid forecast responses, with ``requested_at``.
+
+    With ``distinct=False`` copies are kept (for aggregates that a repeated
+    row cannot change) and the ``_pos`` column is kept too.
+    """
+    hours = valid_hours(checked_responses(responses, FORECAST), FORECAST,
+                        keep=["response_id", "latitude", "longitude", "requested_at"])
+    hours = hours.select("response_id", "latitude", "longitude", "requested_at", POSITION, "time",
+                         *FORECAST_PARAMETERS)
+    return distinct_hours(hours) if distinct else hours
 
 
 def filter_time_range(hours: DataFrame, start, end, col: str = "time") -> DataFrame:
-    """Hour rows whose ``col`` lies in ``[start, end]`` (naive UTC, both included)."""
-    return hours.where(F.col(col).between(utc_literal(start), utc_literal(end)))
+    """Hour rows whose ``col`` lies in ``[start, end]`` (naive UTC, both ends included when given)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= utc_literal(start))
+    if end is not None:
+        cond = cond & (F.col(col) <= utc_literal(end))
+    return hours.where(cond)
 
 
 def freshest(hours: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -104,7 +139,7 @@ def freshest(hours: DataFrame, keys: list[str], columns: list[str]) -> DataFrame
     A ``max`` over a struct whose leading fields are the ranking, computed as
     a partial aggregate: a hot key (one point polled far more often than
     others) is reduced on the map side before the shuffle, and no key's rows
-    are ever gathered in one place.
+    are ever gathered in one place.  Copies of a row do not change the result.
     """
     payload_cols = [c for c in columns if c not in keys]
     best = F.max(F.struct(

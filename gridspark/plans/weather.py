@@ -29,31 +29,40 @@ def weather_history(responses: DataFrame, ingested_at=None) -> tuple[DataFrame,
 
 
 def history_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:
-    return (w.valid_hours(checked, HISTORY)
+    """Hour rows (once each) of the valid history responses in ``checked``, stamped with the ingest time."""
+    return (w.distinct_hours(w.valid_hours(checked, HISTORY))
             .select(*HISTORY_COLUMNS)
             .withColumn("timestamp", ingest_time(ingested_at)))
 
 
 def forecast_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:
-    return (w.valid_hours(checked, FORECAST, keep=["response_id", "latitude", "longitude", "requested_at"])
+    """Hour rows (once each) of the valid forecast responses in ``checked``, stamped with the ingest time."""
+    hours = w.valid_hours(checked, FORECAST, keep=["response_id", "latitude", "longitude", "requested_at"])
+    return (w.distinct_hours(hours)
             .select(*FORECAST_COLUMNS)
             .withColumn("timestamp", ingest_time(ingested_at)))
 
 
 def scan_weather_history(responses: DataFrame, start, end) -> DataFrame:
     """Hourly observed weather of all points for hours in ``[start, end]`` (valid responses only)."""
-    return w.filter_time_range(w.history_hours(responses), start, end).select(*HISTORY_COLUMNS)
+    return w.history_hours(responses, start, end).select(*HISTORY_COLUMNS)
 
 
 def scan_weather_forecast(responses: DataFrame, latitude: float, longitude: float, start, end) -> DataFrame:
-    """Forecast hours for one point (exact coordinates) in ``[start, end]``; overlapping forecasts all kept."""
+    """Forecast hours for one point (exact coordinates) in ``[start, end]``; overlapping forecasts all kept.
+
+    The point filter reaches the Parquet scan; the time range is applied
+    before copies are removed.
+    """
     at_point = responses.where((F.col("latitude") == F.lit(latitude)) & (F.col("longitude") == F.lit(longitude)))
-    return w.filter_time_range(w.forecast_hours(at_point), start, end).select(*FORECAST_COLUMNS)
+    in_range = w.filter_time_range(w.forecast_hours(at_point, distinct=False), start, end)
+    return w.distinct_hours(in_range).select(*FORECAST_COLUMNS)
 
 
 def latest_forecast(responses: DataFrame) -> DataFrame:
     """The freshest valid forecast row for every (latitude, longitude, time)."""
-    return w.freshest(w.forecast_hours(responses), ["latitude", "longitude", "time"], FORECAST_COLUMNS)
+    return w.freshest(w.forecast_hours(responses, distinct=False), ["latitude", "longitude", "time"],
+                      FORECAST_COLUMNS)
 
 
 def forecast_target_hour(now, horizon_hours: int) -> _dt.datetime:
@@ -75,5 +84,5 @@ def forecast_at_horizon(responses: DataFrame, now, horizon_hours: int) -> DataFr
     """
     target = forecast_target_hour(now, horizon_hours)
     available = responses.where(F.col("requested_at") <= utc_literal(now))
-    at_target = w.forecast_hours(available).where(F.col("time") == utc_literal(target))
+    at_target = w.forecast_hours(available, distinct=False).where(F.col("time") == utc_literal(target))
     return w.freshest(at_target, ["latitude", "longitude"], FORECAST_COLUMNS)

@@ -112,7 +112,7 @@ def _weather_load(spark: SparkSession, responses: DataFrame, kind: str, out_dir:
         write_partitioned(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", ["month"])
         rejects = checked.where(F.col("_check.reason").isNotNull()).select(
             *[F.col(c) for c in ("response_id", "kind")], F.col("_check.reason").alias("reason"),
-            F.col("_check.parameter").alias("parameter"), "landed_day")
+            F.col("_check.parameter").alias("parameter"), "landed_day").dropDuplicates(["response_id"])
         write_partitioned(rejects, f"{out_dir}/{table}_rejects", ["landed_day"])
     finally:
         checked.unpersist()

@@ -46,7 +46,8 @@ def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger:
 def _rejects_of(checked: DataFrame, batch_id: int) -> DataFrame:
     return checked.where(F.col("_check.reason").isNotNull()).select(
         "response_id", "kind", F.col("_check.reason").alias("reason"),
-        F.col("_check.parameter").alias("parameter"), F.lit(batch_id).cast("long").alias(BATCH))
+        F.col("_check.parameter").alias("parameter"), F.lit(batch_id).cast("long").alias(BATCH)) \
+        .dropDuplicates(["response_id"])
 
 
 def start_weather_history_stream(stream: DataFrame, state_dir: str, ingested_at=None,
