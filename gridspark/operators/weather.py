@@ -30,6 +30,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    Parsing and checking JSON costs far more per byte than reading it, so a
+    small landed table split into a few row groups would otherwise be parsed
+    by a few tasks.  Large inputs already have many partitions and are left
+    as they are (no shuffle).
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def checked_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
     """Responses (of ``kind`` if given) with the parsed body and its rule check, row by row.
 
@@ -40,17 +54,23 @@ def checked_responses(responses: DataFrame, kind: str | None = None) -> DataFram
     if kind is not None:
         responses = responses.where(F.col("kind") == F.lit(kind))
     body = parse_payload("payload")
-    return (responses
+    return (spread(responses)
             .withColumn("_hours", body["hours"])
             .withColumn("_check", rule_check(F.col("_hours"), F.col("kind"))))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """Responses that break a rule, once each: ``response_id``, ``kind``, ``reason``, ``parameter``."""
-    return (checked.where(F.col("_check.reason").isNotNull())
-            .select("response_id", "kind", F.col("_check.reason").alias("reason"),
-                    F.col("_check.parameter").alias("parameter"))
-            .dropDuplicates(["response_id"]))
+    """Responses that break a rule, once each: ``response_id``, ``kind``, ``reason``, ``parameter``.
+
+    Rows are selected with a generator over a conditional array rather than
+    a filter: Catalyst would push a filter on ``_check`` below the projection
+    by copying the whole parse-and-check expression into it, evaluating the
+    JSON parse twice per row.
+    """
+    bad = F.when(F.col("_check.reason").isNotNull(), F.array(F.struct(
+        F.col("response_id").alias("response_id"), F.col("kind").alias("kind"),
+        F.col("_check.reason").alias("reason"), F.col("_check.parameter").alias("parameter"))))
+    return checked.select(F.inline(bad)).dropDuplicates(["response_id"])
 
 
 def valid_hours(checked: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
@@ -58,12 +78,13 @@ def valid_hours(checked: DataFrame, kind: str, keep: list[str] | None = None) ->
 
     ``keep`` lists response columns carried onto every hour row.  The
     element position is kept in ``_pos`` so copies can be removed later
-    with :func:`distinct_hours`.
+    with :func:`distinct_hours`.  Invalid responses explode to no rows (a
+    generator, not a filter, so the parse is evaluated once per row).
     """
     keep = keep if keep is not None else ["response_id", "latitude", "longitude"]
     params = parameters_for(kind)
-    hours = (checked.where(F.col("_check.reason").isNull())
-             .select(*keep, F.posexplode("_hours").alias(POSITION, "_h")))
+    usable = F.when(F.col("_check.reason").isNull(), F.col("_hours"))
+    hours = checked.select(*keep, F.posexplode(usable).alias(POSITION, "_h"))
     return hours.select(
         *keep, POSITION,
         try_parse_weather_time(F.col("_h.time")).alias("time"),
@@ -84,7 +105,7 @@ def flatten_weather(responses: DataFrame) -> DataFrame:
     response give their rows once.
     """
     body = parse_payload("payload")
-    rows = (responses
+    rows = (spread(responses)
             .select("response_id", "kind", "latitude", "longitude",
                     F.posexplode(body["hours"]).alias(POSITION, "_h"))
             .select("response_id", "kind", "latitude", "longitude", POSITION,

@@ -41,3 +41,18 @@ def test_wind_filter_pushed_below_snapshot_totals(spark, sf001):
     # The name filter sits below the daily aggregate (the plan prints top-down).
     assert "Wind" in plan
     assert plan.index("Aggregate") < plan.rindex("Wind")
+
+
+def test_json_parsed_once_per_row(spark, sf001):
+    for job in (jobs.validate_weather, jobs.scan_weather_history, jobs.latest_forecast, jobs.flatten_weather):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, job.__name__
+
+
+def test_weather_copies_removed_after_flattening(spark, sf001):
+    plan = _plan(jobs.scan_weather_history(spark, sf001))
+    # The only exchange keyed on response_id carries hour rows, not raw payloads.
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(response_id")]
+    assert exchanges
+    inputs = [line for line in plan.splitlines() if line.startswith("Input") and "payload" in line]
+    assert not any("hashpartitioning" in line for line in inputs)
