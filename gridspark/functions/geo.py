@@ -157,18 +157,24 @@ def with_nearest_centre(df: DataFrame, centres: list[tuple[float, float]], latit
 
     Points and centres are compared as unit vectors: the nearest centre has
     the largest dot product, three multiplications per centre.  The centres
-    are literals inside one ``least`` over (negated dot, index) structs, so
-    each row is labelled locally; ties go to the lower index.
+    are one constant array, scanned per row by ``array_min`` over (negated
+    dot, index) structs, so ties go to the lower index and the generated
+    code stays small however many centres there are.
     """
     lat, lon = F.radians(F.col(latitude).cast("double")), F.radians(F.col(longitude).cast("double"))
     out = df.withColumns({"_ux": F.cos(lat) * F.cos(lon), "_uy": F.cos(lat) * F.sin(lon), "_uz": F.sin(lat)})
-    parts = []
+    items = []
     for j, (clat, clon) in enumerate(centres):
         a, b = math.radians(clat), math.radians(clon)
-        cx, cy, cz = math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
-        parts.append(f"named_struct('d', -(_ux * ({cx!r}) + _uy * ({cy!r}) + _uz * ({cz!r})), 'j', {j})")
-    best = parts[0] if len(parts) == 1 else f"least({', '.join(parts)})"
-    out = out.withColumn("_best", F.expr(best))
+        items.append(f"named_struct('x', {math.cos(a) * math.cos(b)!r}D, 'y', {math.cos(a) * math.sin(b)!r}D, "
+                     f"'z', {math.sin(a)!r}D, 'j', {j})")
+    table = F.expr(f"array({', '.join(items)})")
+    ux, uy, uz = F.col("_ux"), F.col("_uy"), F.col("_uz")
+
+    def score(c: Column) -> Column:
+        return F.struct((-(ux * c["x"] + uy * c["y"] + uz * c["z"])).alias("d"), c["j"].alias("j"))
+
+    out = out.withColumn("_best", F.array_min(F.transform(table, score)))
     chord = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) + F.lit(2.0) * F.col("_best.d")))
     return (out.withColumn(index, F.col("_best.j"))
             .withColumn(distance, F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / 2)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.times import try_parse_weather_time
 from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS, PAYLOAD
 
-# The reference provider of every parameter value.
+# The provider whose value is used for every parameter.
 PROVIDER = "sg"
 
 HISTORY = "history"
@@ -87,5 +87,5 @@ def rule_check(hours: Column, kind: Column) -> Column:
 
 
 def provider_value(hour: Column, parameter: str) -> Column:
-    """The reference provider's value of one parameter in an hour element (null if absent)."""
+    """The chosen provider's value of one parameter in an hour element (null if absent)."""
     return F.try_element_at(hour[parameter], F.lit(PROVIDER))

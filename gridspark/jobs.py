@@ -358,7 +358,7 @@ def latest_forecast_merge(spark: SparkSession, tables_dir: str, state_dir: str |
 def wind_weather_by_cluster(spark: SparkSession, tables_dir: str, k: int = site_plans.DEFAULT_CLUSTERS,
                             max_distance_km: float = 50.0) -> DataFrame:
     """Hourly wind conditions at each wind-site cluster against national wind output."""
-    sites = wind_sites(spark, tables_dir, k=k)
+    sites = wind_sites(spark, tables_dir, k=k).checkpoint()
     weather = weather_ops.history_hours(read_weather_responses(spark, tables_dir))
     wind = domestic_generation_share(spark, tables_dir).where("name = 'Wind'")
     return reports.wind_weather_by_cluster(sites, weather, wind, max_distance_km)

@@ -113,7 +113,7 @@ def wind_weather_by_cluster(labelled_sites: DataFrame, weather: DataFrame, wind_
     Each weather point is attached to the nearest cluster centre (plain mean
     position of the cluster's sites) when it lies within ``max_distance_km``.
     The centres are one row per cluster (bounded by k) and are applied as
-    literals, so the weather rows are labelled where they are.  Per (cluster,
+    literals, so the weather rows are labelled where they are, in one pass.  Per (cluster,
     hour): mean wind speed, circular mean wind direction, number of weather
     rows and points; joined to the national hourly mean wind output and mean
     domestic wind share on the hour.
@@ -129,21 +129,25 @@ def wind_weather_by_cluster(labelled_sites: DataFrame, weather: DataFrame, wind_
         return centres.select("cluster").limit(0)
     index = [int(r["cluster"]) for r in centre_rows]
     label = F.array(*[F.lit(c) for c in index])
-    # Label each distinct weather point once, then attach labels to its hours.
-    points = weather.select("latitude", "longitude").distinct()
-    near = (with_nearest_centre(points, [(r["cluster_latitude"], r["cluster_longitude"]) for r in centre_rows])
-            .where(F.col("centre_km") <= F.lit(max_distance_km))
-            .select("latitude", "longitude", F.element_at(label, F.col("centre") + 1).cast("int").alias("cluster")))
-    located = weather.join(near, on=["latitude", "longitude"], how="inner")
+    # Every hour row is labelled where it lies (three multiplications per
+    # centre), so the weather rows are read once and never joined.
+    located = (with_nearest_centre(weather, [(r["cluster_latitude"], r["cluster_longitude"]) for r in centre_rows])
+               .where(F.col("centre_km") <= F.lit(max_distance_km))
+               .withColumn("cluster", F.element_at(label, F.col("centre") + 1).cast("int")))
     rad = F.radians(F.col("windDirection"))
-    per_hour = (located.groupBy("cluster", F.col("time").alias("hour"))
-                .agg(F.avg("windSpeed").alias("mean_wind_speed"),
-                     F.avg(F.sin(rad)).alias("_s"), F.avg(F.cos(rad)).alias("_c"),
-                     F.count("windSpeed").alias("weather_rows"),
-                     F.countDistinct("latitude", "longitude").alias("weather_points")))
+    # Two levels instead of a distinct count: per point and hour first, then
+    # per cluster and hour, where each row is one point.
+    per_point = (located.groupBy("cluster", F.col("time").alias("hour"), "latitude", "longitude")
+                 .agg(F.sum("windSpeed").alias("_speed"), F.count("windSpeed").alias("_n"),
+                      F.sum(F.sin(rad)).alias("_s"), F.sum(F.cos(rad)).alias("_c"),
+                      F.count("windDirection").alias("_nd")))
+    per_hour = (per_point.groupBy("cluster", "hour")
+                .agg(share_of(F.sum("_speed"), F.sum("_n")).alias("mean_wind_speed"),
+                     F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.sum("_nd").alias("_nd"),
+                     F.sum("_n").alias("weather_rows"), F.count(F.lit(1)).alias("weather_points")))
     per_hour = per_hour.withColumn(
         "mean_wind_direction",
-        F.when(F.col("_s").isNotNull(), F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0)))).drop("_s", "_c")
+        F.when(F.col("_nd") > 0, F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0)))).drop("_s", "_c", "_nd")
     national = (wind_share.withColumn("hour", floor_hour(parse_start_time("startTime")))
                 .groupBy("hour")
                 .agg(F.avg("generation").alias("national_wind_generation_mw"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the generation queries return.
+"""DuckDB SQL stating what the generation queries return.
 
 Each constant is a complete query over views named ``fuel_readings``,
 ``site_register`` and ``weather_responses``; the test suite runs it in

@@ -28,15 +28,20 @@ def clustering_features(clean: DataFrame) -> DataFrame:
 
 
 def cluster_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> DataFrame:
-    """k-means centroids (a Lloyd fixed point) of the clean sites, with cluster sizes."""
-    features = clustering_features(clean)
+    """k-means centroids (a Lloyd fixed point) of the clean sites, with cluster sizes.
+
+    The features are checkpointed (reliably, to the shared checkpoint folder)
+    before the iterative fit, so the fit and the summary read them back
+    instead of recomputing the register cleaning and coordinate conversion.
+    """
+    features = clustering_features(clean).checkpoint()
     centroids = clustering.fit_kmeans(features, k=k, seed=seed)
     return clustering.cluster_summary(features, centroids)
 
 
 def assign_stand_in_clusters(clean: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFrame:
     """Label each site with the nearest of the ``k`` lowest-``ref_id`` sites' feature vectors."""
-    features = clustering_features(clean)
+    features = clustering_features(clean).checkpoint()
     centroids = clustering.stand_in_centroids(features, k)
     return clustering.assign_clusters(features, centroids).select("ref_id", "cluster")
 
@@ -48,7 +53,7 @@ def wind_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> Da
     computed on the site rows themselves (centroids as literals), so the
     full site columns never go through a join.
     """
-    coded = clustering.encode_technology(clean)
+    coded = clustering.encode_technology(clean).checkpoint()
     scaled = clustering.with_scaled_coordinates(coded)
     centroids = clustering.fit_kmeans(clustering.standardize_coordinates(coded), k=k, seed=seed)
     return scaled.withColumn("cluster", clustering.nearest_centroid(centroids)).select(*coded.columns, "cluster")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the site and capacity queries return.
+"""DuckDB SQL stating what the site and capacity queries return.
 
 The grid-to-WGS84 conversion is written out as a chain of CTEs with the
 same published constants as :mod:`gridspark.functions.geo`, so the SQL is an

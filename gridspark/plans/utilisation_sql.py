@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the utilisation report queries return."""
+"""DuckDB SQL stating what the utilisation report queries return."""
 
 from __future__ import annotations
 

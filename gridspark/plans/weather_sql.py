@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather queries return.
+"""DuckDB SQL stating what the weather queries return.
 
 The payload rules are re-expressed with DuckDB's JSON functions, which read
 the raw text independently of Spark's JSON parser.
