@@ -77,13 +77,29 @@ def cumulative_capacity(sites: DataFrame, as_of, date_col: str = "date_operation
     On each calendar day the value is the capacity of all sites dated on or
     before it: the calendar is left-joined to the daily additions and one
     running sum carries the total across days without additions.  Sites
-    dated after ``as_of`` appear on no row.  Both join sides have at most one
-    row per calendar day, and the calendar, the additions and the yearly
-    offsets all derive from one daily aggregate of the sites.
+    dated after ``as_of`` appear on no row.
+
+    Everything derives from one daily aggregate of the sites.  The running
+    sum has two levels, as in :func:`running_total`: the first-date row
+    yields both the calendar and the list of its years, each year starts
+    from the additions of all earlier years (a table with one row per year),
+    and a window partitioned by year adds the days within it.
     """
+    end = date_literal(as_of)
     all_days = daily_capacity_additions(sites, date_col, capacity_col)
-    additions = all_days.where(F.col("date") <= date_literal(as_of))
-    dense = date_spine(all_days, as_of, "date").join(additions, on="date", how="left")
-    return running_total(dense, "date", "daily_installed_capacity_mw", "cumulative_installed_capacity_mw",
-                         totals=additions) \
-        .select("date", "cumulative_installed_capacity_mw")
+    additions = all_days.where(F.col("date") <= end)
+    first = all_days.agg(F.min("date").alias("_start")).where(F.col("_start").isNotNull() & (F.col("_start") <= end))
+    calendar = first.select(F.explode(F.sequence(F.col("_start"), end, F.expr("INTERVAL 1 DAY"))).alias("date"))
+    years = first.select(F.explode(F.sequence(F.year("_start"), F.year(end))).alias("_year"))
+    year_sums = additions.groupBy(F.year("date").alias("_year")) \
+        .agg(F.sum("daily_installed_capacity_mw").alias("_year_sum"))
+    earlier = Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = years.join(year_sums, on="_year", how="left").select(
+        "_year", F.coalesce(F.sum(F.coalesce(F.col("_year_sum"), F.lit(0.0))).over(earlier), F.lit(0.0))
+        .alias("_offset"))
+    within = Window.partitionBy("_year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    daily = F.coalesce(F.col("daily_installed_capacity_mw"), F.lit(0.0))
+    return (calendar.join(additions, on="date", how="left")
+            .withColumn("_year", F.year("date"))
+            .join(offsets, on="_year", how="inner")
+            .select("date", (F.col("_offset") + F.sum(daily).over(within)).alias("cumulative_installed_capacity_mw")))
