@@ -21,15 +21,9 @@ from gridspark.functions.payload import (
 from gridspark.functions.times import try_parse_weather_time, utc_literal
 from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS
 
-REJECT_COLUMNS = ["response_id", "kind", "reason", "parameter"]
 POSITION = "_pos"
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (a partial aggregate, so copies collapse map-side)."""
-    return responses.dropDuplicates(["response_id"])
-
-
 def spread(responses: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer partitions than that.
 
