@@ -197,6 +197,16 @@ def low_share_days(spark: SparkSession, tables_dir: str, threshold: float = LOW_
     return util_plans.low_share_days(wind_utilisation(spark, tables_dir), threshold)
 
 
+def low_wind_spells(spark: SparkSession, tables_dir: str, threshold: float = LOW_SHARE_THRESHOLD) -> DataFrame:
+    """Runs of consecutive days on which wind's peak domestic share stayed below ``threshold``.
+
+    Where the low-day count says how often wind failed, the spells say for
+    how long at a stretch: the longest run is what storage and backup
+    capacity must cover.
+    """
+    return util_plans.low_share_spells(wind_utilisation(spark, tables_dir), threshold)
+
+
 def count_low_share_days(spark: SparkSession, tables_dir: str, threshold: float = LOW_SHARE_THRESHOLD) -> DataFrame:
     """Number of low-wind days on domestic shares."""
     return util_plans.count_low_share_days(wind_utilisation(spark, tables_dir), threshold)

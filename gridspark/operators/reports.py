@@ -1,4 +1,4 @@
-"""Reporting steps: capacity joins, utilisation, low-wind days and chart-ready series."""
+"""Reporting steps: capacity joins, utilisation, low-wind days and spells, and chart-ready series."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.fuel import STACK_ORDER, stack_position
 from gridspark.functions.times import floor_hour, parse_start_time
+from gridspark.operators.calendar import running_total
 from gridspark.operators.generation import share_of
 
 UTILISATION = "max_generation_as_percentage_of_installed_capacity"
@@ -36,6 +37,37 @@ def low_share_days(utilisation: DataFrame, threshold: float = 0.1) -> DataFrame:
     return utilisation.where(F.col(MAX_SHARE) < F.lit(threshold)).orderBy("settlementDate")
 
 
+def low_share_spells(utilisation: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Runs of consecutive calendar days on which the peak share stayed below ``threshold``.
+
+    One row per spell: first and last day, its length in days, the lowest
+    and the mean daily peak share, and the mean peak utilisation of capacity
+    over the spell (null when no day of the spell has one).  A day missing
+    from the report, or one at or above the threshold, ends a spell; rows
+    without a date or a share take no part.
+
+    Each low day is numbered in date order; along a run of consecutive days
+    the date minus that number is constant, so it keys the spell.  The
+    numbering is the two-level running count of :func:`running_total`
+    (per-year offsets and a window partitioned by year), never one window
+    over every day, and the spells are one grouped aggregate.
+    """
+    low = (utilisation
+           .where(F.col("settlementDate").isNotNull() & (F.col(MAX_SHARE) < F.lit(threshold)))
+           .select("settlementDate", MAX_SHARE, UTILISATION, F.lit(1.0).alias("_one")))
+    numbered = running_total(low, "settlementDate", "_one", "_rank")
+    return (numbered
+            .groupBy(F.date_sub("settlementDate", F.col("_rank").cast("int")).alias("_spell"))
+            .agg(F.min("settlementDate").alias("spell_start"),
+                 F.max("settlementDate").alias("spell_end"),
+                 F.count(F.lit(1)).alias("spell_days"),
+                 F.min(MAX_SHARE).alias("lowest_max_share"),
+                 F.avg(MAX_SHARE).alias("mean_max_share"),
+                 F.avg(UTILISATION).alias("mean_max_utilisation"))
+            .drop("_spell")
+            .orderBy("spell_start"))
+
+
 def count_rows(df: DataFrame, name: str = "low_share_days") -> DataFrame:
     """One row with the number of rows of ``df`` (0 when empty)."""
     return df.agg(F.count(F.lit(1)).alias(name))

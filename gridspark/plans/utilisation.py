@@ -71,3 +71,8 @@ def low_share_days(utilisation: DataFrame, threshold: float = 0.1) -> DataFrame:
 def count_low_share_days(utilisation: DataFrame, threshold: float = 0.1) -> DataFrame:
     """One row: the number of days whose peak share is strictly below ``threshold``."""
     return reports.count_rows(utilisation.where(F.col(reports.MAX_SHARE) < F.lit(threshold)), "low_share_days")
+
+
+def low_share_spells(utilisation: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Spells of consecutive low-share days (first day, last day, length, share and utilisation summary)."""
+    return reports.low_share_spells(utilisation, threshold)

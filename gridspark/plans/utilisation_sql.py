@@ -65,6 +65,20 @@ FROM stats s LEFT JOIN cumulative_capacity c ON s.settlementDate = c.date"""
 LOW_SHARE_DAYS_SQL = f"""WITH {WIND_UTILISATION_CTE}
 SELECT * FROM report WHERE max_percentage_of_total_generation < 0.1 ORDER BY settlementDate"""
 
+# Spells: low days numbered in date order; date minus number is constant along a run of consecutive days.
+LOW_WIND_SPELLS_SQL = f"""WITH {WIND_UTILISATION_CTE},
+low AS (
+  SELECT settlementDate, max_percentage_of_total_generation AS share,
+         max_generation_as_percentage_of_installed_capacity AS utilisation,
+         settlementDate - CAST(row_number() OVER (ORDER BY settlementDate) AS INTEGER) AS spell
+  FROM report
+  WHERE settlementDate IS NOT NULL AND max_percentage_of_total_generation < 0.1
+)
+SELECT min(settlementDate) AS spell_start, max(settlementDate) AS spell_end,
+       CAST(count(*) AS BIGINT) AS spell_days, min(share) AS lowest_max_share,
+       avg(share) AS mean_max_share, avg(utilisation) AS mean_max_utilisation
+FROM low GROUP BY spell ORDER BY spell_start"""
+
 COUNT_LOW_SHARE_DAYS_SQL = f"""WITH {WIND_UTILISATION_CTE}
 SELECT CAST(count(*) AS BIGINT) AS low_share_days FROM report WHERE max_percentage_of_total_generation < 0.1"""
 

@@ -19,6 +19,7 @@ CASES = {
     "attach_capacity": (jobs.attach_capacity, u.ATTACH_CAPACITY_SQL),
     "low_share_days": (jobs.low_share_days, u.LOW_SHARE_DAYS_SQL),
     "count_low_share_days": (jobs.count_low_share_days, u.COUNT_LOW_SHARE_DAYS_SQL),
+    "low_wind_spells": (jobs.low_wind_spells, u.LOW_WIND_SPELLS_SQL),
     "count_low_share_days_all_basis": (jobs.count_low_share_days_all_basis, u.COUNT_LOW_SHARE_DAYS_ALL_BASIS_SQL),
     "wind_ratio_series": (jobs.wind_ratio_series, u.WIND_RATIO_SERIES_SQL),
     "scan_generation": (jobs.scan_generation, g.SCAN_GENERATION_SQL),
@@ -57,7 +58,7 @@ CASES = {
 
 # The odd table set (nulls, repeated rows, repeated keys) for the core paths.
 ODD_CASES = [
-    "wind_utilisation", "wind_utilisation_all_basis", "generation_share", "generation_mix",
+    "wind_utilisation", "wind_utilisation_all_basis", "low_wind_spells", "generation_share", "generation_mix",
     "domestic_daily_fuel_stats", "daily_fuel_stats", "fuel_mix_stack", "clean_wind_sites",
     "cumulative_capacity", "running_capacity", "encode_technology", "standardize_coordinates",
     "validate_weather", "flatten_weather", "weather_history", "latest_forecast", "forecast_at_horizon",
