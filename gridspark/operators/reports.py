@@ -50,11 +50,15 @@ def low_share_spells(utilisation: DataFrame, threshold: float = 0.1) -> DataFram
     the date minus that number is constant, so it keys the spell.  The
     numbering is the two-level running count of :func:`running_total`
     (per-year offsets and a window partitioned by year), never one window
-    over every day, and the spells are one grouped aggregate.
+    over every day, and the spells are one grouped aggregate.  The low days
+    (at most one row per calendar day) are checkpointed to the shared
+    checkpoint folder first, so the report behind them is computed once
+    rather than once for each level of the count.
     """
     low = (utilisation
            .where(F.col("settlementDate").isNotNull() & (F.col(MAX_SHARE) < F.lit(threshold)))
-           .select("settlementDate", MAX_SHARE, UTILISATION, F.lit(1.0).alias("_one")))
+           .select("settlementDate", MAX_SHARE, UTILISATION, F.lit(1.0).alias("_one"))
+           .checkpoint())
     numbered = running_total(low, "settlementDate", "_one", "_rank")
     return (numbered
             .groupBy(F.date_sub("settlementDate", F.col("_rank").cast("int")).alias("_spell"))
