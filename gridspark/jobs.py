@@ -260,6 +260,15 @@ def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_plans.latest_forecast(read_weather_responses(spark, tables_dir))
 
 
+def forecast_skill(spark: SparkSession, tables_dir: str, parameter: str = "windSpeed") -> DataFrame:
+    """How well point forecasts of ``parameter`` matched the later observations, per point and lead time.
+
+    The error growing with lead time says how far ahead the forecasts can be
+    trusted for planning wind output.
+    """
+    return weather_plans.forecast_skill(read_weather_responses(spark, tables_dir), parameter)
+
+
 def hourly_wind_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National wind output against mean observed wind speed, hour by hour."""
     wind = domestic_generation_share(spark, tables_dir).where("name = 'Wind'")

@@ -138,6 +138,37 @@ def hourly_wind_weather(wind_share: DataFrame, weather: DataFrame) -> DataFrame:
             .select("hour", "wind_generation_mw", "readings", "mean_wind_speed", "weather_rows"))
 
 
+def forecast_skill(forecast: DataFrame, history: DataFrame, parameter: str = "windSpeed") -> DataFrame:
+    """Forecast ``parameter`` against the value later observed at the same point and hour.
+
+    One row per (latitude, longitude, lead_hours): the number of forecast
+    hours with an observation, the mean error (forecast minus observed), the
+    mean absolute error and the root mean square error.  ``lead_hours`` is
+    the whole hours from the request to the forecast hour, rounded down (a
+    forecast of an hour already begun has lead 0 or less).  Where several
+    observations cover one point and hour their mean is the observed value.
+
+    Observations are first reduced to one row per (point, hour) by a partial
+    aggregate; the forecast rows then join them on (point, hour), a key fine
+    enough that a point polled far more than others spreads over many
+    partitions, and the errors are a partial aggregate per (point, lead).
+    """
+    keys = ["latitude", "longitude", "time"]
+    observed = (history.where(F.col(parameter).isNotNull())
+                .groupBy(*keys).agg(F.avg(parameter).alias("_observed")))
+    lead = F.floor(F.timestamp_diff("SECOND", F.col("requested_at"), F.col("time")) / F.lit(3600))
+    forecasts = forecast.where(F.col(parameter).isNotNull() & F.col("requested_at").isNotNull()) \
+        .select(*keys, lead.cast("int").alias("lead_hours"), F.col(parameter).alias("_forecast"))
+    error = F.col("_forecast") - F.col("_observed")
+    return (forecasts.join(observed, on=keys, how="inner")
+            .groupBy("latitude", "longitude", "lead_hours")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_absolute_error"),
+                 F.sqrt(F.avg(error * error)).alias("rmse"))
+            .orderBy("latitude", "longitude", "lead_hours"))
+
+
 def wind_weather_by_cluster(labelled_sites: DataFrame, weather: DataFrame, wind_share: DataFrame,
                             max_distance_km: float = 50.0) -> DataFrame:
     """Hourly observed wind at each wind-site cluster against national wind output.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.payload import FORECAST, HISTORY
 from gridspark.functions.times import ingest_time, utc_literal
-from gridspark.operators import weather as w
+from gridspark.operators import reports, weather as w
 from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS
 
 HISTORY_COLUMNS = ["response_id", "latitude", "longitude", "time", *HISTORY_PARAMETERS]
@@ -86,3 +86,8 @@ def forecast_at_horizon(responses: DataFrame, now, horizon_hours: int) -> DataFr
     available = responses.where(F.col("requested_at") <= utc_literal(now))
     at_target = w.forecast_hours(available, distinct=False).where(F.col("time") == utc_literal(target))
     return w.freshest(at_target, ["latitude", "longitude"], FORECAST_COLUMNS)
+
+
+def forecast_skill(responses: DataFrame, parameter: str = "windSpeed") -> DataFrame:
+    """Forecast against observed ``parameter`` per point and lead time, from valid responses of both kinds."""
+    return reports.forecast_skill(w.forecast_hours(responses), w.history_hours(responses), parameter)

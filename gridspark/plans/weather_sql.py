@@ -108,3 +108,21 @@ FROM valid_hours
 WHERE kind = 'forecast' AND requested_at <= TIMESTAMP '2024-06-15 10:20:00'
   AND time = TIMESTAMP '2024-06-15 16:00:00'
 QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY requested_at DESC, response_id ASC) = 1"""
+
+# Wind speed: forecast hours joined to the mean observation of the same point and hour.
+FORECAST_SKILL_SQL = f"""WITH {VALID_HOURS_CTE},
+observed AS (
+  SELECT latitude, longitude, time, avg(windSpeed) AS observed
+  FROM valid_hours WHERE kind = 'history' AND windSpeed IS NOT NULL
+  GROUP BY latitude, longitude, time
+),
+pairs AS (
+  SELECT f.latitude, f.longitude,
+         CAST(floor(date_diff('second', f.requested_at, f.time) / 3600.0) AS INTEGER) AS lead_hours,
+         f.windSpeed - o.observed AS error
+  FROM valid_hours f JOIN observed o USING (latitude, longitude, time)
+  WHERE f.kind = 'forecast' AND f.windSpeed IS NOT NULL AND f.requested_at IS NOT NULL
+)
+SELECT latitude, longitude, lead_hours, CAST(count(*) AS BIGINT) AS pairs, avg(error) AS mean_error,
+       avg(abs(error)) AS mean_absolute_error, sqrt(avg(error * error)) AS rmse
+FROM pairs GROUP BY latitude, longitude, lead_hours ORDER BY latitude, longitude, lead_hours"""

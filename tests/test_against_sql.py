@@ -54,6 +54,7 @@ CASES = {
     "ingest_weather_forecasts": (jobs.ingest_weather_forecasts, w.INGEST_WEATHER_FORECASTS_SQL),
     "latest_forecast": (jobs.latest_forecast, w.LATEST_FORECAST_SQL),
     "forecast_at_horizon": (jobs.forecast_at_horizon, w.FORECAST_AT_HORIZON_SQL),
+    "forecast_skill": (jobs.forecast_skill, w.FORECAST_SKILL_SQL),
 }
 
 # The odd table set (nulls, repeated rows, repeated keys) for the core paths.
@@ -62,6 +63,7 @@ ODD_CASES = [
     "domestic_daily_fuel_stats", "daily_fuel_stats", "fuel_mix_stack", "clean_wind_sites",
     "cumulative_capacity", "running_capacity", "encode_technology", "standardize_coordinates",
     "validate_weather", "flatten_weather", "weather_history", "latest_forecast", "forecast_at_horizon",
+    "forecast_skill",
 ]
 
 
