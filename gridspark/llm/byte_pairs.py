@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The multilingual vocabulary's rank file.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts were split into words before their bytes were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a Python worker remembers; it starts afresh beyond that.
@@ -122,7 +124,7 @@ def token_report(spark, tables_dir: str, ranks_path: str | None = None) -> DataF
     ``ranks_path`` names the vocabulary's rank file; by default the
     multilingual one in the folder that ``TOKENIZER_DIR`` names.
     """
-    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = encode(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks)
     return decode(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

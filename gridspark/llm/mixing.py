@@ -12,7 +12,7 @@ import heapq
 from dataclasses import dataclass
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.stored import stored
@@ -82,6 +82,33 @@ def shares(sizes: dict[str | None, int], weights: tuple[float, ...] = (1, 2, 3),
     return [Share(s, sizes[s], targets[i], [b[i] - a[i] for a, b in zip(steps, steps[1:])]) for i, s in enumerate(names)]
 
 
+def _measured(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with ``size`` and ``place``: where a document lies on its source's tape, by lane and seeded order."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    order = F.xxhash64("doc_id", "size", F.lit(seed))
+    return docs.withColumn("size", size).withColumn(
+        "place", F.struct(F.pmod(F.xxhash64(order), F.lit(LANES)).alias("lane"), order.alias("order"), F.col("doc_id").alias("id"), "size"))
+
+
+def _laid_out(docs: DataFrame, weights: tuple[float, ...], seed: int) -> DataFrame:
+    """Each document with its ``start`` on the tape, its source's share, and the ``rounds`` and ``rest`` that the mix takes of the tape."""
+    rows = stored(_measured(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text"), seed)
+                  .select("doc_id", "source", "size", "place"), "mixing")
+    lanes = stored(rows.groupBy("source", "place.lane").agg(F.sum("size").alias("words")), "mixing-lanes")
+    plan = shares({r[0]: r[1] for r in lanes.groupBy("source").agg(F.sum("words")).collect()}, weights)
+    table = docs.sparkSession.createDataFrame(
+        [(s.source, s.size, s.target, *divmod(min(BLOCK_WORDS * sum(s.blocks), MOST_REPEATS * s.size), max(1, s.size)),
+          [BLOCK_WORDS * sum(s.blocks[:k + 1]) for k in range(len(s.blocks))]) for s in plan],
+        "name string, source_size long, target double, rounds long, rest long, shard_ends array<long>")
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("lane")) - F.col("words")
+    lanes = lanes.select(F.col("source").alias("s"), F.col("lane").alias("l"), before.alias("before"))
+    within = Window.partitionBy("source", "place.lane").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("upto", F.sum("size").over(within))
+            .join(lanes, F.col("source").eqNullSafe(F.col("s")) & (F.col("place.lane") == F.col("l")))
+            .join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))  # one row for each source, made on the driver
+            .withColumn("start", F.col("before") + F.col("upto") - F.col("size")))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
     """How many words a mix of the size of ``docs`` takes from each document.
 
@@ -95,35 +122,36 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0)
     order of the tape depends on ``seed`` and the rows alone, so reruns agree.
     One row per source reaches the driver.
     """
-    rows = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                  .withColumn("order", F.xxhash64("doc_id", "size", F.lit(seed)))
-                  .withColumn("lane", F.pmod(F.xxhash64("order"), F.lit(LANES))), "mixing")
-    lanes = stored(rows.groupBy("source", "lane").agg(F.sum("size").alias("words")), "mixing-lanes")
-    plan = shares({r[0]: r[1] for r in lanes.groupBy("source").agg(F.sum("words")).collect()}, weights)
-    if not plan:
-        return rows.select("doc_id", "source", "size", F.col("size").alias("source_size"), F.lit(0.0).alias("target"),
-                           F.col("size").alias("taken"), F.lit(0).alias("shard"))
-    table = docs.sparkSession.createDataFrame(
-        [(s.source, s.size, s.target, min(BLOCK_WORDS * sum(s.blocks), MOST_REPEATS * s.size),
-          [BLOCK_WORDS * sum(s.blocks[:k + 1]) for k in range(len(s.blocks))]) for s in plan],
-        "source string, source_size long, target double, wanted long, shard_ends array<long>")
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("lane")) - F.col("words")
-    lanes = lanes.select(F.col("source").alias("s"), F.col("lane").alias("l"), before.alias("before"))
-    within = Window.partitionBy("source", "lane").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (rows.withColumn("upto", F.sum("size").over(within))
-              .join(lanes, F.col("source").eqNullSafe(F.col("s")) & (F.col("lane") == F.col("l")))
-              .withColumn("start", F.col("before") + F.col("upto") - F.col("size")))
-    table = F.broadcast(table.withColumnRenamed("source", "name"))  # one row for each source in the driver's plan
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0)
-    last = F.least(F.greatest(F.col("wanted") - rounds * F.col("source_size") - F.col("start"), F.lit(0)), F.col("size"))
-    taken: Column = (rounds * F.col("size") + last).cast("long")
-    return placed.join(table, F.col("source").eqNullSafe(F.col("name"))).select(
+    last = F.least(F.greatest(F.col("rest") - F.col("start"), F.lit(0)), F.col("size"))
+    taken = F.col("rounds") * F.col("size") + last
+    return _laid_out(docs, weights, seed).select(
         "doc_id", "source", "size", "source_size", "target", taken.alias("taken"),
         F.when(taken > 0, F.size(F.filter("shard_ends", lambda end: end <= F.col("start")))).alias("shard"))
 
 
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    The last round over a source's tape ends within a document, of which only
+    the first words are taken.  Documents without words have no part in a mix.
+    Texts are not shuffled: each document compares its place on the tape with
+    the place where its source's last round ends.
+    """
+    laid = _laid_out(docs, weights, seed)
+    ends = laid.groupBy(F.col("name"), "rounds").agg(F.max(F.when(F.col("start") < F.col("rest"), F.struct(
+        "place", (F.col("rest") - F.col("start")).alias("words")))).alias("end"))
+    ends = stored(ends, "mixing-ends")
+    rows = _measured(docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").cast("string").alias("source"), "text"), seed)
+    rows = rows.where("size > 0").join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("name")))  # one row for each source
+    first_words = F.regexp_substr("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("end.words").cast("string"), F.lit("}+")))
+    last = (F.when(F.col("place") < F.col("end.place"), F.array("text"))
+            .when((F.col("place") == F.col("end.place")) & (F.col("end.words") < F.col("size")), F.array(first_words))
+            .when(F.col("place") == F.col("end.place"), F.array("text")).otherwise(F.array().cast("array<string>")))
+    copies = rows.select("row", F.explode(F.concat(F.array_repeat("text", F.col("rounds").cast("int")), last)).alias("words"))
+    return copies.select(*(F.col("words").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def mix_report(spark, tables_dir: str) -> DataFrame:
     """The words that a mix of all ``documents`` takes from each, with source weights 1, 2, 3 repeating."""
-    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("source").select(
+    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet")).select(
         "doc_id", "size", "source_size", "target", "taken", "shard")

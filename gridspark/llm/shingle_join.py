@@ -213,6 +213,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents, that of the smallest ``doc_id``.
+
+    All columns stay.  Documents without words are no duplicates of each other
+    and all stay, as do rows without ``doc_id``; of rows that repeat a kept
+    ``doc_id``, one of the smallest text stays.
+    """
+    groups = similar_documents(docs, words, percent)
+    others = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_report(spark, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, over the whole ``documents`` table."""
     return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=4, percent=85)

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 from xxhash import xxh3_64_intdigest
 
 #: Rows of the embedding table, numbers in an embedding, filters of each width.
@@ -215,16 +216,24 @@ def toxicity_scores(docs: DataFrame, model: Classifier) -> DataFrame:
 
     The score depends on the text alone.  Null and empty texts get that of a text without evidence.
     """
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", scorer(docs, model)("text").alias("score"))
+
+
+def scorer(docs: DataFrame, model: Classifier):
+    """A function that scores a text column of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf(DoubleType())
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = _Words(shared.value)
-        for batch in batches:
-            scores = pa.array([words.score(x.as_py()) for x in batch.column(1)], pa.float64())
-            yield pa.record_batch([batch.column(0), scores], names=["doc_id", "score"])
+        for texts in batches:
+            yield texts.map(words.score).astype(float)
+    return score
+
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+def keep_clean(docs: DataFrame, model: Classifier) -> DataFrame:
+    """The rows of ``docs`` whose text scores below one half, with all their columns."""
+    return docs.where(scorer(docs, model)(F.col("text").cast("string")) < 0.5)
 
 
 def held_out(doc_id: str = "doc_id"):
