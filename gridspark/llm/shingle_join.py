@@ -148,9 +148,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     of the shingle set) and ``component_id`` (the smallest ``doc_id`` reachable
     by links, the document itself included).
 
-    Null and empty texts have an empty set and no links.  Rows that share a
-    ``doc_id`` count as one document, linked by any of its texts.  A row
-    without ``doc_id`` takes no part and has no component.
+    Null and empty texts have an empty set and no links.  Ids should be unique:
+    rows that share one are one node, compared by the greatest of their texts.
+    A row without ``doc_id`` takes no part and has no component.
 
     No link between different texts is lost: candidates come from the
     pigeonhole principle, not from sampling, and all that are not connected
@@ -162,10 +162,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     described = stored(texts.mapInArrow(
         _describe(words, percent), "doc_id long, n_shingles long, digest binary, sketch array<long>, pieces array<long>"),
         "shingles")
-    sets = stored(described.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "pieces")))
-        .where("id is not null"), "shingle-sets")
-    offers = sets.select(F.explode("pieces").alias("piece"), "id")
+    full = described.where("n_shingles > 0 and doc_id is not null")
+    firsts = stored(full.groupBy("digest").agg(F.min("doc_id").alias("id")), "shingle-sets")
+    copies = stored(full.select("doc_id", "digest").join(firsts, "digest").where("doc_id <> id").select("doc_id", "digest").distinct(), "shingle-copies")
+    sets = full.join(small_side(copies), ["doc_id", "digest"], "left_anti").withColumnRenamed("doc_id", "id")
+    # one shuffle of two integers per piece serves both the search for shared pieces and the join with them
+    offers = sets.select(F.explode("pieces").alias("piece"), "id").repartition("piece")
     shared = offers.groupBy("piece").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     met = stored(offers.join(shared.select("piece"), "piece"), "shingle-buckets")
     members = stored(met.select("id").distinct(), "shingle-members")
@@ -173,8 +175,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = stored(texts.withColumnRenamed("doc_id", "id").join(small_side(members), "id", "left_semi"), "shingle-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                .select("a", "b", "text_a", "text_b"))
+        """The pairs that are similar; only texts that occur in a pair are shuffled."""
+        ends = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")), "shingle-pairs")
+        both = texts.join(small_side(ends), "id").groupBy("a", "b").agg(
+            *(F.max(F.when(F.col("id") == F.col(c), F.col("text"))).alias(f"text_{c}") for c in ("a", "b")))
         return both.mapInArrow(_similar(words, percent), "a long, b long")
 
     def apart(groups: DataFrame | None) -> DataFrame:
@@ -206,9 +210,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     found = stored(verified(pairs), "shingle-links")
     if not found.isEmpty():
         groups = connected_components(links.union(found))
-    owners = sets.select("digest", "id").join(groups, "id", "left").select(
+    owners = firsts.join(groups, "id", "left").select(
         "digest", F.coalesce("component_id", "id").alias("component_id"))
-    # documents of one id but several texts may stand in several groups: the sets' owners settle on the smallest
     return (described.select("doc_id", "n_shingles", "digest").join(owners, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
