@@ -87,5 +87,5 @@ def rule_check(hours: Column, kind: Column) -> Column:
 
 
 def provider_value(hour: Column, parameter: str) -> Column:
-    """The chosen provider's value of one parameter in an hour element (null if absent)."""
-    return F.try_element_at(hour[parameter], F.lit(PROVIDER))
+    """The chosen provider's value of one parameter in an hour element (null if absent or not a number)."""
+    return F.try_element_at(hour[parameter], F.lit(PROVIDER)).try_cast("double")

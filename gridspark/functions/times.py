@@ -15,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes of the feeds.
-ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"          # 2025-01-28T00:00:00Z
-ISO_UTC_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+00:00$"  # 2025-01-28T00:00:00+00:00
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"                               # 2025-01-28
+ISO_Z = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\dZ\z"          # 2025-01-28T00:00:00Z
+ISO_UTC_OFFSET = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\+00:00\z"  # 2025-01-28T00:00:00+00:00
+ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"                               # 2025-01-28
 
 
 def _col(c) -> Column:
@@ -78,18 +78,16 @@ def parse_start_time(c="startTime") -> Column:
 def utc_literal(value) -> Column:
     """A naive-UTC timestamp literal from a ``datetime`` or ISO text.
 
-    Aware datetimes are converted to UTC first; naive ones are taken as UTC.
+    Times with an offset are converted to UTC first; naive ones are taken as UTC.
     Passing text avoids PySpark's conversion of naive datetimes through the
     local zone.
     """
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
     if isinstance(value, _dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
-    elif isinstance(value, str):
-        value = value.replace("T", " ").rstrip("Z")
-        if value.endswith("+00:00"):
-            value = value[:-6]
     return F.lit(value).cast("timestamp_ntz")
 
 

@@ -25,6 +25,7 @@ from gridspark.sources.tables import read_fuel_readings, read_site_register, rea
 # Standard report settings.
 CAPACITY_AS_OF = "2024-12-31"
 LOW_SHARE_THRESHOLD = 0.1
+MIX_PUBLISHED_FROM, MIX_PUBLISHED_TO = "2014-12-31T00:00:00Z", "2025-12-31T00:00:00Z"
 INGEST_TIME = "2025-01-01T00:00:00"
 
 
@@ -47,8 +48,8 @@ def generation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gen_plans.generation_share(read_fuel_readings(spark, tables_dir), fuel_dimension(spark))
 
 
-def generation_mix(spark: SparkSession, tables_dir: str, start: str = gen_plans.ALL_TIME_START,
-                   end: str = gen_plans.ALL_TIME_END) -> DataFrame:
+def generation_mix(spark: SparkSession, tables_dir: str, start: str | None = MIX_PUBLISHED_FROM,
+                   end: str | None = MIX_PUBLISHED_TO) -> DataFrame:
     """Domestic readings with whole-snapshot shares taken before exclusions."""
     return gen_plans.generation_mix(read_fuel_readings(spark, tables_dir), fuel_dimension(spark), start, end)
 
@@ -156,9 +157,10 @@ def site_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_ops.site_centroid(_clean_sites(spark, tables_dir))
 
 
-def site_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per wind site: position, label, size, colour and map centre."""
-    return site_ops.site_map_layer(_clean_sites(spark, tables_dir))
+def site_map_layer(spark: SparkSession, tables_dir: str, color_column: str = "technology_type") -> DataFrame:
+    """Per wind site: position, label, size, colour and map centre; ``color_column`` may be ``cluster``."""
+    sites = wind_sites(spark, tables_dir) if color_column == "cluster" else _clean_sites(spark, tables_dir)
+    return site_ops.site_map_layer(sites, color_column)
 
 
 # --- reports ----------------------------------------------------------------
@@ -236,9 +238,14 @@ def validate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_weather_history(spark: SparkSession, tables_dir: str, start: str = "2024-01-01T00:00:00",
-                         end: str = "2024-03-31T00:00:00") -> DataFrame:
-    """Hourly observed weather of all points within ``[start, end]``."""
-    return weather_plans.scan_weather_history(read_weather_responses(spark, tables_dir), start, end)
+                         end: str = "2024-03-31T00:00:00", latitude: float | None = None,
+                         longitude: float | None = None) -> DataFrame:
+    """Hourly observed weather within ``[start, end]``, of all points or of those at a latitude and longitude."""
+    responses = read_weather_responses(spark, tables_dir)
+    for column, value in (("latitude", latitude), ("longitude", longitude)):
+        if value is not None:
+            responses = responses.where(responses[column] == value)
+    return weather_plans.scan_weather_history(responses, start, end)
 
 
 def scan_weather_forecast(spark: SparkSession, tables_dir: str, latitude: float = 57.31207,
@@ -335,41 +342,45 @@ def _landing(tables_dir: str, name: str) -> str:
 
 
 def generation_mix_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                               source: str | None = None) -> DataFrame:
+                               source: str | None = None,
+                               files_per_trigger: int | None = 100) -> DataFrame:
     """Generation mix kept current from the landing stream; runs until caught up and returns the table."""
     from gridspark.streaming import generation as stream_gen
     state_dir = state_dir or new_run_dir(spark, "generation_mix_incremental")
-    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"))
+    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"), files_per_trigger)
     stream_gen.start_generation_mix_incremental(stream, state_dir, fuel_dimension(spark)).awaitTermination()
     return stream_gen.read_generation_mix(spark, state_dir)
 
 
 def daily_fuel_stats_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                            source: str | None = None) -> DataFrame:
+                            source: str | None = None,
+                            files_per_trigger: int | None = 100) -> DataFrame:
     """Domestic daily fuel statistics kept current from the landing stream; returns the table."""
     from gridspark.streaming import generation as stream_gen
     state_dir = state_dir or new_run_dir(spark, "daily_fuel_stats_stream")
-    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"))
+    stream = stream_gen.read_landed_stream(spark, source or _landing(tables_dir, "fuel_readings"), files_per_trigger)
     stream_gen.start_daily_fuel_stats_stream(stream, state_dir, fuel_dimension(spark)).awaitTermination()
     return stream_gen.read_daily_fuel_stats(spark, state_dir)
 
 
 def weather_history_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                           source: str | None = None, ingested_at: str = INGEST_TIME) -> DataFrame:
+                           source: str | None = None, ingested_at: str = INGEST_TIME,
+                           files_per_trigger: int | None = 100) -> DataFrame:
     """History responses flattened as they land; returns the hourly table."""
     from gridspark.streaming import weather as stream_weather
     state_dir = state_dir or new_run_dir(spark, "weather_history_stream")
-    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"))
+    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"), files_per_trigger)
     stream_weather.start_weather_history_stream(stream, state_dir, ingested_at).awaitTermination()
     return stream_weather.read_weather_history(spark, state_dir)
 
 
 def latest_forecast_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          source: str | None = None) -> DataFrame:
+                          source: str | None = None,
+                          files_per_trigger: int | None = 100) -> DataFrame:
     """Freshest forecast per point and hour, merged as responses land; returns the stored table."""
     from gridspark.streaming import weather as stream_weather
     state_dir = state_dir or new_run_dir(spark, "latest_forecast_merge")
-    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"))
+    stream = stream_weather.read_response_stream(spark, source or _landing(tables_dir, "weather_responses"), files_per_trigger)
     stream_weather.start_latest_forecast_merge(stream, state_dir).awaitTermination()
     return stream_weather.read_latest_forecast(spark, state_dir)
 

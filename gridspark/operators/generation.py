@@ -25,12 +25,25 @@ def filter_publish_time(readings: DataFrame, start, end, strict: bool = True) ->
 
     The bound is on publish time, not settlement date.  With ``strict`` a
     publish time that does not parse as ``yyyy-MM-ddTHH:mm:ssZ`` fails the
-    query; otherwise such rows are dropped.
+    query; otherwise such rows are dropped.  A bound of None is open.
     """
     parsed = try_parse_iso_z("publishTime")
     if strict:
         parsed = require(parsed, "publishTime", "publishTime")
-    return readings.where(parsed.between(utc_literal(start), utc_literal(end)))
+    if start is not None:
+        readings = readings.where(parsed >= utc_literal(start))
+    return readings if end is None else readings.where(parsed <= utc_literal(end))
+
+
+def published_between(readings: DataFrame, start, end) -> DataFrame:
+    """Readings published in ``[start, end]``, found by a plain range on the text.
+
+    Publish times of the feed have a fixed width and are in UTC, so they sort
+    by time as text, and the range reaches the Parquet scan, which skips row
+    groups outside it.  Rows whose publish time is not in the feed's format are dropped.
+    """
+    low, high = (F.date_format(utc_literal(t), "yyyy-MM-dd'T'HH:mm:ss'Z'") for t in (start, end))
+    return filter_publish_time(readings.where(F.col("publishTime").between(low, high)), start, end, strict=False)
 
 
 def enrich_fuel(readings: DataFrame, fuel_dim: DataFrame) -> DataFrame:

@@ -24,20 +24,6 @@ from gridspark.sources.schemas import FORECAST_PARAMETERS, HISTORY_PARAMETERS
 POSITION = "_pos"
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
-
-    Parsing and checking JSON costs far more per byte than reading it, so a
-    small landed table split into a few row groups would otherwise be parsed
-    by a few tasks.  Large inputs already have many partitions and are left
-    as they are (no shuffle).
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores)
-    return responses
-
-
 def checked_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
     """Responses (of ``kind`` if given) with the parsed body and its rule check, row by row.
 
@@ -48,7 +34,7 @@ def checked_responses(responses: DataFrame, kind: str | None = None) -> DataFram
     if kind is not None:
         responses = responses.where(F.col("kind") == F.lit(kind))
     body = parse_payload("payload")
-    return (spread(responses)
+    return (responses
             .withColumn("_hours", body["hours"])
             .withColumn("_check", rule_check(F.col("_hours"), F.col("kind"))))
 
@@ -82,7 +68,7 @@ def valid_hours(checked: DataFrame, kind: str, keep: list[str] | None = None) ->
     return hours.select(
         *keep, POSITION,
         try_parse_weather_time(F.col("_h.time")).alias("time"),
-        *[provider_value(F.col("_h"), p).cast("double").alias(p) for p in params])
+        *[provider_value(F.col("_h"), p).alias(p) for p in params])
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
@@ -99,12 +85,12 @@ def flatten_weather(responses: DataFrame) -> DataFrame:
     response give their rows once.
     """
     body = parse_payload("payload")
-    rows = (spread(responses)
+    rows = (responses
             .select("response_id", "kind", "latitude", "longitude",
                     F.posexplode(body["hours"]).alias(POSITION, "_h"))
             .select("response_id", "kind", "latitude", "longitude", POSITION,
                     F.col("_h.time").alias("time_text"),
-                    *[provider_value(F.col("_h"), p).cast("double").alias(p) for p in HISTORY_PARAMETERS]))
+                    *[provider_value(F.col("_h"), p).alias(p) for p in HISTORY_PARAMETERS]))
     return distinct_hours(rows)
 
 

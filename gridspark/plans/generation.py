@@ -19,10 +19,6 @@ from pyspark.sql import DataFrame
 
 from gridspark.operators import generation as gen
 
-# Publish-time bounds wide enough to cover the whole feed history.
-ALL_TIME_START = "2014-12-31T00:00:00Z"
-ALL_TIME_END = "2025-12-31T00:00:00Z"
-
 SHARE_COLUMNS = [
     "dataset", "publishTime", "startTime", "settlementDate", "settlementPeriod", "fuelType",
     "generation", "landed_at", "group", "name", "total_generation", "percentage_of_total_generation",
@@ -43,14 +39,16 @@ def generation_share(readings: DataFrame, fuel_dim: DataFrame) -> DataFrame:
             .select(*SHARE_COLUMNS))
 
 
-def generation_mix(readings: DataFrame, fuel_dim: DataFrame, start=ALL_TIME_START, end=ALL_TIME_END) -> DataFrame:
+def generation_mix(readings: DataFrame, fuel_dim: DataFrame, start=None, end=None) -> DataFrame:
     """Domestic readings with whole-snapshot shares, taken before exclusions.
 
-    Publish-time filter, fuel mapping, shares over every mapped fuel of the
+    Publish-time filter (none without bounds), fuel mapping, shares over every mapped fuel of the
     snapshot, settlement date parsed (malformed text fails the job), then
     interconnectors and pumped storage removed.
     """
-    return (scan_generation(readings, start, end)
+    if start is not None or end is not None:
+        readings = scan_generation(readings, start, end)
+    return (readings
             .transform(lambda df: generation_share(df, fuel_dim))
             .transform(gen.exclude_interconnectors)
             .transform(gen.exclude_pumped_storage))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.operators import reports
-from gridspark.operators.generation import select_fuels
+from gridspark.operators.generation import published_between, select_fuels
 from gridspark.plans import generation as gen_plans
 
 WIND = "Wind"
@@ -60,7 +60,7 @@ def wind_utilisation_recent(readings: DataFrame, fuel_dim: DataFrame, capacity:
     The publish-time filter runs before shares are taken, so a day cut by the
     range has statistics over its kept readings only.
     """
-    recent = gen_plans.scan_generation(readings, start, as_of)
+    recent = published_between(readings, start, as_of)
     return wind_utilisation(recent, fuel_dim, capacity)
 
 

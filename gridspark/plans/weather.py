@@ -30,17 +30,19 @@ def weather_history(responses: DataFrame, ingested_at=None) -> tuple[DataFrame,
 
 def history_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:
     """Hour rows (once each) of the valid history responses in ``checked``, stamped with the ingest time."""
-    return (w.distinct_hours(w.valid_hours(checked, HISTORY))
-            .select(*HISTORY_COLUMNS)
-            .withColumn("timestamp", ingest_time(ingested_at)))
+    return hours_to_store(checked, HISTORY, ingested_at).drop(w.POSITION)
+
+
+def hours_to_store(checked: DataFrame, kind: str, ingested_at=None) -> DataFrame:
+    """Hour rows of valid responses, with the position by which copies in other loads are told."""
+    columns = HISTORY_COLUMNS if kind == HISTORY else FORECAST_COLUMNS
+    hours = w.valid_hours(checked, kind, keep=columns[:columns.index("time")]).dropDuplicates(["response_id", w.POSITION])
+    return hours.select(*columns, w.POSITION).withColumn("timestamp", ingest_time(ingested_at))
 
 
 def forecast_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:
     """Hour rows (once each) of the valid forecast responses in ``checked``, stamped with the ingest time."""
-    hours = w.valid_hours(checked, FORECAST, keep=["response_id", "latitude", "longitude", "requested_at"])
-    return (w.distinct_hours(hours)
-            .select(*FORECAST_COLUMNS)
-            .withColumn("timestamp", ingest_time(ingested_at)))
+    return hours_to_store(checked, FORECAST, ingested_at).drop(w.POSITION)
 
 
 def scan_weather_history(responses: DataFrame, start, end) -> DataFrame:

@@ -52,14 +52,17 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Set the SparkContext checkpoint folder to ``fallback`` only when unset.
+    """Set the SparkContext's checkpoint folder: the one the session names, else ``fallback``.
 
-    Meant for tests and local runs; clusters name their own folder.
+    Only a local session may fall back; on a cluster a machine-local folder
+    would lose data with its machine, so a missing setting is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name a shared folder")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from gridspark.functions.times import try_parse_date, try_parse_iso_z
 from gridspark.operators.generation import STATS_COLUMNS
 from gridspark.operators.sites import project_site_columns
-from gridspark.operators.weather import checked_responses
+from gridspark.operators.weather import POSITION, checked_responses, distinct_hours, rejected
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import weather as weather_plans
 from gridspark.functions.payload import FORECAST, HISTORY
@@ -64,15 +66,22 @@ def type_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
+def as_landed(typed: DataFrame) -> DataFrame:
+    """Typed readings with their times as the feed writes them, the form that the reports take."""
+    return typed.withColumns({
+        **{c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'") for c in ("publishTime", "startTime")},
+        "settlementDate": F.col("settlementDate").cast("string")})
+
+
 def ingest_generation_readings(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
     """Write typed readings partitioned by settlement day and the rejects; return the typed table.
 
-    A rerun over some days replaces only those days' partitions; rejects
-    are partitioned by landing day and replaced the same way.
+    A rerun over some days replaces only those days' partitions.  Rejects are
+    partitioned by their ``settlementDate`` text, so they go with their day.
     """
     typed, rejects = type_readings(readings)
     write_partitioned(typed, f"{out_dir}/readings", ["settlementDate"])
-    write_partitioned(rejects.withColumn("landed_day", F.to_date("landed_at")), f"{out_dir}/rejects", ["landed_day"])
+    write_partitioned(rejects, f"{out_dir}/rejects", ["settlementDate"])
     return read_back(spark, f"{out_dir}/readings", schemas.TYPED_FUEL_READINGS)
 
 
@@ -90,44 +99,59 @@ def publish_daily_fuel_stats(spark: SparkSession, readings: DataFrame, fuel_dim:
     from all of its readings, and only their partitions are replaced.  The
     date filter is on the raw text column, so it reaches the Parquet scan;
     it runs before shares are taken, which is exact because a snapshot never
-    spans two settlement days.
+    spans two settlement days.  A chosen day that has no readings left is
+    replaced by one row without a fuel, which readers of the table leave out.
     """
     if dates is not None:
         readings = readings.where(F.col("settlementDate").isin([str(d) for d in dates]))
     stats = gen_plans.daily_fuel_stats(gen_plans.domestic_generation_share(readings, fuel_dim))
-    write_partitioned(stats.select(*STATS_COLUMNS), f"{out_dir}/daily_fuel_stats", ["settlementDate"])
-    return read_back(spark, f"{out_dir}/daily_fuel_stats", STATS_SCHEMA)
+    stats = stats.select(*STATS_COLUMNS)
+    if dates is not None:
+        chosen = spark.createDataFrame([(str(d),) for d in dates], "day string").select(F.to_date("day").alias("settlementDate"))
+        stats = chosen.distinct().join(stats, "settlementDate", "left")
+    write_partitioned(stats, f"{out_dir}/daily_fuel_stats", ["settlementDate"])
+    return read_published_stats(spark, out_dir)
+
+
+def read_hours(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored hourly table, each hour of a response once however often the response was loaded."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(POSITION, T.IntegerType())])).parquet(path)
+    return distinct_hours(stored).select(*[f.name for f in schema.fields])
+
+
+def read_published_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published statistics, without the rows that stand for emptied days."""
+    return read_back(spark, f"{out_dir}/daily_fuel_stats", STATS_SCHEMA).where(F.col("name").isNotNull())
 
 
 def _weather_load(spark: SparkSession, responses: DataFrame, kind: str, out_dir: str, table: str,
-                  ingested_at, schema: T.StructType) -> DataFrame:
-    checked = checked_responses(responses, kind).drop("payload") \
-        .withColumn("landed_day", F.to_date("landed_at")).persist()
-    try:
-        if kind == HISTORY:
-            hours = weather_plans.history_from_checked(checked, ingested_at)
-        else:
-            hours = weather_plans.forecast_from_checked(checked, ingested_at)
-        # Monthly partitions: an hourly table partitioned by day makes many tiny files.
-        write_partitioned(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", ["month"])
-        rejects = checked.where(F.col("_check.reason").isNotNull()).select(
-            *[F.col(c) for c in ("response_id", "kind")], F.col("_check.reason").alias("reason"),
-            F.col("_check.parameter").alias("parameter"), "landed_day").dropDuplicates(["response_id"])
-        write_partitioned(rejects, f"{out_dir}/{table}_rejects", ["landed_day"])
-    finally:
-        checked.unpersist()
-    return read_back(spark, f"{out_dir}/{table}", schema)
-
-
-def ingest_weather_history(spark: SparkSession, responses: DataFrame, out_dir: str, ingested_at=None) -> DataFrame:
-    """Write valid history hours (partitioned by month) and the rejects; return the hours."""
-    return _weather_load(spark, responses, HISTORY, out_dir, "weather_history", ingested_at, HISTORY_SCHEMA)
+                  ingested_at, schema: T.StructType, load: str | None) -> DataFrame:
+    """Write one load's hours and rejects; both passes parse where the rows lie and keep nothing in memory.
+
+    Everything is partitioned by ``load``: a repeated load replaces itself and no other.
+    """
+    name = F.lit(load or uuid.uuid4().hex)
+    checked = checked_responses(responses, kind)
+    hours = weather_plans.hours_to_store(checked, kind, ingested_at).withColumn("load", name)
+    # Monthly partitions: an hourly table partitioned by day makes many tiny files.
+    write_partitioned(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", ["load", "month"])
+    write_partitioned(rejected(checked).withColumn("load", name), f"{out_dir}/{table}_rejects", ["load"])
+    return read_hours(spark, f"{out_dir}/{table}", schema)
+
+
+def ingest_weather_history(spark: SparkSession, responses: DataFrame, out_dir: str, ingested_at=None,
+                           load: str | None = None) -> DataFrame:
+    """Add the valid history hours of one load, and its rejects; return all stored hours.
+
+    ``load`` names the load; repeating a name replaces that load.  By default each call is a new one.
+    """
+    return _weather_load(spark, responses, HISTORY, out_dir, "weather_history", ingested_at, HISTORY_SCHEMA, load)
 
 
 def ingest_weather_forecasts(spark: SparkSession, responses: DataFrame, out_dir: str,
-                             ingested_at=None) -> DataFrame:
-    """Write valid forecast hours with nine parameters (partitioned by month) and the rejects."""
-    return _weather_load(spark, responses, FORECAST, out_dir, "weather_forecasts", ingested_at, FORECAST_SCHEMA)
+                             ingested_at=None, load: str | None = None) -> DataFrame:
+    """Add the valid forecast hours of one load with nine parameters, and its rejects; return all stored hours."""
+    return _weather_load(spark, responses, FORECAST, out_dir, "weather_forecasts", ingested_at, FORECAST_SCHEMA, load)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """The three storage layers: landed copies, typed clean tables and published reports.
 
-``landed``   raw rows exactly as received, partitioned by landing month, so a
-             new month of landings adds partitions and never rewrites old ones;
+``landed``   raw rows exactly as received, partitioned by load and landing month,
+             so a new load never replaces an earlier one;
 ``clean``    typed tables with rejects quarantined beside them;
 ``reports``  the published daily fuel statistics, wind utilisation and
              cumulative capacity.
 
-Every table is written with dynamic partition overwrite (or as a whole,
-when it has no natural partition), so re-running a layer for new landings
-replaces only the partitions those landings touch.
+The upper layers are rebuilt from all landed rows.  The register is a full
+extract each time, so its latest copy replaces the one before.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from gridspark.operators.calendar import cumulative_capacity
 from gridspark.plans import utilisation as util_plans
 from gridspark.sinks import ingest
 from gridspark.sinks.ingest import (
-    ingest_generation_readings, ingest_site_register, ingest_weather_forecasts, ingest_weather_history,
+    as_landed, ingest_generation_readings, ingest_site_register, ingest_weather_forecasts, ingest_weather_history,
     publish_daily_fuel_stats,
 )
 from gridspark.sinks.tables import write_partitioned, write_table
@@ -42,23 +42,27 @@ CLEAN = "clean"
 REPORTS = "reports"
 
 
-def write_landed(readings: DataFrame, register: DataFrame, responses: DataFrame, root: str) -> dict[str, str]:
-    """Copy the raw tables into the landed layer; returns table name -> path."""
+def write_landed(readings: DataFrame, register: DataFrame, responses: DataFrame, root: str,
+                 load: str | None = None) -> dict[str, str]:
+    """Copy the raw tables into the landed layer; returns table name -> path.
+
+    ``load`` names the load; repeating a name replaces that load.  By default each call is a new one.
+    """
+    name = F.lit(load or uuid.uuid4().hex)
     paths = {
         "fuel_readings": f"{root}/{LANDED}/fuel_readings",
         "site_register": f"{root}/{LANDED}/site_register",
         "weather_responses": f"{root}/{LANDED}/weather_responses",
     }
-    write_partitioned(readings.withColumn("landed_month", F.date_format("landed_at", "yyyy-MM")), paths["fuel_readings"],
-                      ["landed_month"])
+    month = F.date_format("landed_at", "yyyy-MM")
+    write_partitioned(readings.withColumns({"load": name, "landed_month": month}), paths["fuel_readings"], ["load", "landed_month"])
     write_table(register, paths["site_register"], mode="overwrite")
-    write_partitioned(responses.withColumn("landed_month", F.date_format("landed_at", "yyyy-MM")), paths["weather_responses"],
-                      ["landed_month"])
+    write_partitioned(responses.withColumns({"load": name, "landed_month": month}), paths["weather_responses"], ["load", "landed_month"])
     return paths
 
 
 def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame, responses: DataFrame,
-                 root: str, as_of, ingested_at=None) -> DataFrame:
+                 root: str, as_of, ingested_at=None, load: str | None = None) -> DataFrame:
     """Persist all three layers under ``root`` and return a manifest.
 
     The manifest has one row per written table: ``layer``, ``table``,
@@ -66,7 +70,7 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
     layer is built from the landed copies and the reports from the clean
     tables, so each layer can be rebuilt from the one below it.
     """
-    landed = write_landed(readings, register, responses, root)
+    landed = write_landed(readings, register, responses, root, load)
     raw_schemas = {"fuel_readings": schemas.FUEL_READINGS, "site_register": schemas.SITE_REGISTER,
                    "weather_responses": schemas.WEATHER_RESPONSES}
     written = [(LANDED, name, path, raw_schemas[name]) for name, path in landed.items()]
@@ -76,10 +80,10 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
     landed_responses = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(landed["weather_responses"])
 
     clean_root = f"{root}/{CLEAN}"
-    ingest_generation_readings(spark, landed_readings, f"{clean_root}/generation")
+    clean_readings = as_landed(ingest_generation_readings(spark, landed_readings, f"{clean_root}/generation"))
     ingest_site_register(spark, landed_register, f"{clean_root}/register")
-    ingest_weather_history(spark, landed_responses, f"{clean_root}/weather", ingested_at)
-    ingest_weather_forecasts(spark, landed_responses, f"{clean_root}/weather", ingested_at)
+    ingest_weather_history(spark, landed_responses, f"{clean_root}/weather", ingested_at, load="all")
+    ingest_weather_forecasts(spark, landed_responses, f"{clean_root}/weather", ingested_at, load="all")
     written += [
         (CLEAN, "fuel_readings", f"{clean_root}/generation/readings", schemas.TYPED_FUEL_READINGS),
         (CLEAN, "fuel_reading_rejects", f"{clean_root}/generation/rejects", ingest.READING_REJECT_SCHEMA),
@@ -94,12 +98,12 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
 
     report_root = f"{root}/{REPORTS}"
     fuel_dim = fuel_dimension(spark)
-    publish_daily_fuel_stats(spark, landed_readings, fuel_dim, report_root)
+    publish_daily_fuel_stats(spark, clean_readings, fuel_dim, report_root)
     clean_sites = clean_wind_sites(spark.read.schema(schemas.REGISTER).parquet(f"{clean_root}/register/site_register"))
     capacity = cumulative_capacity(clean_sites, as_of)
     write_partitioned(capacity.withColumn("year", F.year("date")), f"{report_root}/cumulative_capacity", ["year"])
     capacity_back = spark.read.schema(CAPACITY_SCHEMA).parquet(f"{report_root}/cumulative_capacity")
-    utilisation = util_plans.wind_utilisation(landed_readings, fuel_dim, capacity_back)
+    utilisation = util_plans.wind_utilisation(clean_readings, fuel_dim, capacity_back)
     write_partitioned(utilisation, f"{report_root}/wind_utilisation", ["settlementDate"])
     written += [
         (REPORTS, "daily_fuel_stats", f"{report_root}/daily_fuel_stats", ingest.STATS_SCHEMA),

@@ -107,12 +107,13 @@ FORECAST_PARAMETERS = HISTORY_PARAMETERS + [
 def payload_schema(parameters: list[str]) -> T.StructType:
     """Schema of a response body: ``hours`` elements with a provider map per parameter.
 
-    Each parameter is parsed as ``map<string, double>`` so that a missing
-    provider key (no ``sg`` entry) can be told apart from a null value.
+    Each parameter is parsed as ``map<string, string>``: a missing provider
+    key can be told apart from a null value, and what other providers send,
+    even text or objects, does not spoil the value that is used.
     """
     hour = T.StructType(
         [T.StructField("time", T.StringType())]
-        + [T.StructField(p, T.MapType(T.StringType(), T.DoubleType())) for p in parameters])
+        + [T.StructField(p, T.MapType(T.StringType(), T.StringType())) for p in parameters])
     return T.StructType([T.StructField("hours", T.ArrayType(hour))])
 
 

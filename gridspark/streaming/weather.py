@@ -1,19 +1,14 @@
 """Streaming weather loads: flattened history and a merged table of freshest forecasts.
 
-History: responses are de-duplicated on ``response_id`` with streaming
-state bounded by a watermark on ``landed_at`` (copies of a response are
-identical rows, so they land together), then each micro-batch's hours and
-rejects are written under the batch id, which makes a replayed batch
-rewrite its own output instead of repeating it.
-
-Forecasts: each micro-batch is reduced to its freshest row per (point,
-hour) and merged into a stored table partitioned by forecast day.  Only
-the days a batch touches are read back (a semi-join with dynamic partition
-pruning), merged with the batch by the same "latest request, then smallest
-response id" rule, checkpointed to cut the read-from-self lineage, and
-written back with dynamic partition overwrite.  The merge is idempotent, so a
-replayed batch cannot move a row backwards and an older forecast landing
-late never replaces a newer one.
+History: each micro-batch's hours and rejects are written under the batch id,
+so a replayed batch rewrites its own output instead of repeating it.  A
+response may land again at any time; copies are told by response and position
+and are left out when the table is read, so no late file is ever dropped.
+
+Forecasts: each micro-batch is reduced to its freshest row per (point, hour)
+and merged into a stored table partitioned by forecast day.  Only the days a
+batch touches are read back and written again, see :func:`merge_forecasts`.
+An older forecast that lands late never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -24,15 +19,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridspark.functions.payload import FORECAST, HISTORY
-from gridspark.operators.weather import checked_responses, freshest
+from gridspark.operators.weather import checked_responses, freshest, rejected
 from gridspark.plans import weather as weather_plans
-from gridspark.sinks.ingest import FORECAST_SCHEMA, HISTORY_SCHEMA, WEATHER_REJECT_SCHEMA
-from gridspark.sinks.tables import path_exists, read_back, write_partitioned
+from gridspark.sinks.ingest import FORECAST_SCHEMA, HISTORY_SCHEMA, WEATHER_REJECT_SCHEMA, read_hours
+from gridspark.sinks.tables import path_exists, write_partitioned
 from gridspark.sources.schemas import WEATHER_RESPONSES
 
 BATCH = "_batch"
 FORECAST_KEYS = ["latitude", "longitude", "time"]
+SLOT = "_slot"
 MERGED_SCHEMA = T.StructType([f for f in FORECAST_SCHEMA.fields if f.name != "timestamp"])
+VERSIONED_SCHEMA = T.StructType([*MERGED_SCHEMA.fields, T.StructField("day", T.DateType()),
+                                 T.StructField(SLOT, T.IntegerType()), T.StructField(BATCH, T.LongType())])
 
 
 def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,61 +41,63 @@ def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def _rejects_of(checked: DataFrame, batch_id: int) -> DataFrame:
-    return checked.where(F.col("_check.reason").isNotNull()).select(
-        "response_id", "kind", F.col("_check.reason").alias("reason"),
-        F.col("_check.parameter").alias("parameter"), F.lit(batch_id).cast("long").alias(BATCH)) \
-        .dropDuplicates(["response_id"])
+def _write_rejects(checked: DataFrame, batch_id: int, path: str) -> None:
+    write_partitioned(rejected(checked).withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
 
 
 def start_weather_history_stream(stream: DataFrame, state_dir: str, ingested_at=None,
-                                 dedup_window: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                                 trigger: dict | None = None) -> StreamingQuery:
     """Flatten history responses as they land into ``state_dir/weather_history`` (+ ``_rejects``)."""
-    # Watermarks need a zoned timestamp; the landing time is naive UTC.
-    history = (stream.where(F.col("kind") == F.lit(HISTORY))
-               .withColumn("_landed", F.col("landed_at").cast("timestamp"))
-               .withWatermark("_landed", dedup_window)
-               .dropDuplicatesWithinWatermark(["response_id"])
-               .drop("_landed"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_responses(batch, HISTORY).drop("payload").persist()
-        try:
-            hours = weather_plans.history_from_checked(checked, ingested_at) \
-                .withColumn(BATCH, F.lit(batch_id).cast("long"))
-            write_partitioned(hours, f"{state_dir}/weather_history", [BATCH])
-            write_partitioned(_rejects_of(checked, batch_id), f"{state_dir}/weather_history_rejects", [BATCH])
-        finally:
-            checked.unpersist()
-
-    return (history.writeStream.foreachBatch(apply)
+        checked = checked_responses(batch, HISTORY)
+        hours = weather_plans.hours_to_store(checked, HISTORY, ingested_at).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        write_partitioned(hours, f"{state_dir}/weather_history", [BATCH])
+        _write_rejects(checked, batch_id, f"{state_dir}/weather_history_rejects")
+
+    return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{state_dir}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def start_latest_forecast_merge(stream: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge valid forecast hours as they land into ``state_dir/latest_forecast`` (+ rejects)."""
-    table = f"{state_dir}/latest_forecast"
+def merge_forecasts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge one batch's forecast hours into the stored days that it touches.
+
+    A day's newest version stays in place while the next one is written to the
+    other of two slots, so a job that is killed at any point loses nothing:
+    the repeated batch reads versions of earlier batches only.
+    """
+    spark = batch.sparkSession
     columns = [f.name for f in MERGED_SCHEMA.fields]
+    hours = weather_plans.forecast_from_checked(checked_responses(batch, FORECAST)).select(*columns)
+    incoming = freshest(hours, FORECAST_KEYS, columns).withColumn("day", F.to_date("time")).checkpoint()
+    touched = incoming.select("day").distinct()
+    if path_exists(spark, table):
+        newest = newest_versions(spark, table, batch_id)
+        kept = newest.join(F.broadcast(touched), on="day", how="left_semi")  # one row for each day
+        slots = touched.join(kept.groupBy("day").agg(F.max(SLOT).alias("_last")), "day", "left")
+        candidates = kept.select(*columns, "day").unionByName(incoming)
+    else:
+        slots, candidates = touched.withColumn("_last", F.lit(None).cast("int")), incoming
+    merged = (freshest(candidates, FORECAST_KEYS, columns).withColumn("day", F.to_date("time"))
+              .join(F.broadcast(slots), "day")
+              .withColumns({SLOT: F.coalesce(1 - F.col("_last"), F.lit(0)), BATCH: F.lit(batch_id).cast("long")}).drop("_last"))
+    write_partitioned(merged.checkpoint(), table, ["day", SLOT])
+
+
+def newest_versions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The rows of each day's newest version, or of the newest written before a given batch."""
+    stored = spark.read.schema(VERSIONED_SCHEMA).parquet(table)
+    if before is not None:
+        stored = stored.where(F.col(BATCH) < before)
+    newest = stored.groupBy("day").agg(F.max(BATCH).alias(BATCH))
+    return stored.join(F.broadcast(newest), ["day", BATCH], "left_semi")  # one row for each day
+
 
+def start_latest_forecast_merge(stream: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge valid forecast hours as they land into ``state_dir/latest_forecast`` (+ rejects)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = checked_responses(batch, FORECAST).drop("payload").persist()
-        try:
-            write_partitioned(_rejects_of(checked, batch_id), f"{state_dir}/latest_forecast_rejects", [BATCH])
-            hours = weather_plans.forecast_from_checked(checked).select(*columns)
-            incoming = freshest(hours, FORECAST_KEYS, columns).withColumn("day", F.to_date("time"))
-            if path_exists(spark, table):
-                stored = spark.read.schema(T.StructType(MERGED_SCHEMA.fields + [T.StructField("day", T.DateType())])) \
-                    .parquet(table)
-                touched = F.broadcast(incoming.select("day").distinct())
-                candidates = stored.join(touched, on="day", how="left_semi").unionByName(incoming)
-            else:
-                candidates = incoming
-            merged = freshest(candidates, FORECAST_KEYS, columns).withColumn("day", F.to_date("time")).checkpoint()
-            write_partitioned(merged, table, ["day"])
-        finally:
-            checked.unpersist()
+        _write_rejects(checked_responses(batch, FORECAST), batch_id, f"{state_dir}/latest_forecast_rejects")
+        merge_forecasts(batch, batch_id, f"{state_dir}/latest_forecast")
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{state_dir}/_checkpoint")
@@ -105,11 +105,11 @@ def start_latest_forecast_merge(stream: DataFrame, state_dir: str, trigger: dict
 
 
 def read_weather_history(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_back(spark, f"{state_dir}/weather_history", HISTORY_SCHEMA)
+    return read_hours(spark, f"{state_dir}/weather_history", HISTORY_SCHEMA)
 
 
 def read_latest_forecast(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_back(spark, f"{state_dir}/latest_forecast", MERGED_SCHEMA)
+    return newest_versions(spark, f"{state_dir}/latest_forecast").select(*[f.name for f in MERGED_SCHEMA.fields])
 
 
 def read_stream_rejects(spark: SparkSession, path: str) -> DataFrame:
