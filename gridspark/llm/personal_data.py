@@ -99,8 +99,8 @@ def reliabilities(counts: dict[tuple[int, int, int], int]) -> dict[tuple[int, in
     return truth
 
 
-def train_classifier(found: DataFrame) -> Column:
-    """A condition on a span's fields, for use on ``x``, learned from all candidates in the column ``spans``.
+def train_classifier(found: DataFrame) -> str:
+    """An SQL condition on the fields of a span ``x``, learned from all candidates in the column ``spans``.
 
     Only the counts of each combination of votes, 27 at most for a kind, reach the driver.
     """
@@ -113,7 +113,7 @@ def train_classifier(found: DataFrame) -> Column:
             own = [float(kind == k) for k in KINDS]
             rows += [(*map(float, vote), *own, label, weight * counts[vote]) for label, weight in ((1.0, p), (0.0, 1 - p))]
     if not rows:
-        return F.expr("false")
+        return "false"
     names = [*votes, *KINDS]
     table = found.sparkSession.createDataFrame(rows, [*names, "label", "weight"])
     model = LogisticRegression(weightCol="weight", regParam=0.01).fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
