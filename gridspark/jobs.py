@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.functions.fuel import FUEL_MAPPING, fuel_dimension
-from gridspark.operators import calendar, clustering, reports, sites as site_ops, weather as weather_ops
+from gridspark.operators import calendar, clustering, generation as gen_ops, reports, sites as site_ops, weather as weather_ops
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import sites as site_plans
 from gridspark.plans import utilisation as util_plans
 from gridspark.plans import weather as weather_plans
 from gridspark.session import new_run_dir
-from gridspark.sources.tables import read_fuel_readings, read_site_register, read_weather_responses
+from gridspark.sources.tables import FUEL_HALFHOURLY, read_fuel_readings, read_site_register, read_table, read_weather_responses
 
 # Standard report settings.
 CAPACITY_AS_OF = "2024-12-31"
@@ -225,6 +225,21 @@ def wind_ratio_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wind_ratio_series(wind_utilisation(spark, tables_dir))
 
 
+def settled_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One final value per interval and fuel, written partitioned by settlement day; returns the table."""
+    from gridspark.sinks.tables import read_back, write_partitioned
+    settled = gen_ops.settled_readings(read_fuel_readings(spark, tables_dir))
+    path = f"{out_dir or new_run_dir(spark, 'settled_readings')}/settled_readings"
+    write_partitioned(settled, path, ["settlementDate"])
+    return read_back(spark, path, settled.schema)
+
+
+def calm_day_cover(spark: SparkSession, tables_dir: str, threshold: float = LOW_SHARE_THRESHOLD) -> DataFrame:
+    """Which fuels stand in for wind on calm days, from the half-hourly feed."""
+    settled = gen_ops.settled_readings(read_table(spark, tables_dir, FUEL_HALFHOURLY))
+    return reports.calm_day_cover(settled, fuel_dimension(spark), threshold)
+
+
 # --- weather ----------------------------------------------------------------
 
 def flatten_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,3 +136,18 @@ def daily_fuel_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataF
         median(share).cast("double").alias("median_percentage_of_total_generation"),
         F.count(F.lit(1)).alias("row_count"),
     ).select(*STATS_COLUMNS))
+
+
+def settled_readings(readings: DataFrame) -> DataFrame:
+    """One final value per interval and fuel: repeats, later landings and superseded corrections removed.
+
+    The row published last stands, then the one landed last, then the larger
+    generation.  ``versions`` counts the distinct publish times, so 1 means
+    never corrected.  A partial aggregate, so an interval that landed very
+    often is reduced before the shuffle.
+    """
+    last = F.max(F.struct("publishTime", "landed_at", "generation"))
+    return (readings.groupBy("settlementDate", "settlementPeriod", "startTime", "fuelType")
+            .agg(last.alias("last"), F.count_distinct("publishTime").alias("versions"))
+            .select(parse_settlement_date("settlementDate").alias("settlementDate"), "settlementPeriod", "startTime", "fuelType",
+                    "last.publishTime", "last.generation", "last.landed_at", "versions"))

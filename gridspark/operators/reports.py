@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.fuel import STACK_ORDER, stack_position
+from gridspark.functions.fuel import INTERCONNECTOR_GROUP, PUMPED_STORAGE_NAME, STACK_ORDER, stack_position
 from gridspark.functions.times import floor_hour, parse_start_time
 from gridspark.operators.calendar import running_total
-from gridspark.operators.generation import share_of
+from gridspark.operators.generation import enrich_fuel, share_of
 
 UTILISATION = "max_generation_as_percentage_of_installed_capacity"
 MAX_SHARE = "max_percentage_of_total_generation"
@@ -224,3 +224,26 @@ def wind_weather_by_cluster(labelled_sites: DataFrame, weather: DataFrame, wind_
             .select("cluster", "hour", "cluster_latitude", "cluster_longitude", "cluster_capacity_mw", "sites",
                     "weather_points", "weather_rows", "mean_wind_speed", "mean_wind_direction",
                     "national_wind_generation_mw", "national_wind_share"))
+
+
+def calm_day_cover(settled: DataFrame, fuel_dim: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Each fuel's mean output on calm days against all other days, to see what stands in for wind.
+
+    ``settled`` holds one value per interval and fuel.  A day is calm when
+    wind's highest share of domestic generation stays below ``threshold``; days
+    without any share are left out.  ``cover_mw`` is what a fuel adds on calm days.
+    """
+    known = enrich_fuel(settled.where("generation is not null"), fuel_dim)
+    domestic = (F.col("group") != INTERCONNECTOR_GROUP) & (F.col("name") != PUMPED_STORAGE_NAME)
+    shares = (known.groupBy("settlementDate", "startTime")
+              .agg(F.sum(F.when(domestic, F.col("generation"))).alias("total"),
+                   F.sum(F.when(F.col("fuelType") == "WIND", F.col("generation"))).alias("wind")))
+    days = (shares.where("total <> 0 and wind is not null").groupBy("settlementDate")
+            .agg((F.max(F.col("wind") / F.col("total")) < threshold).alias("calm")))
+    day_sums = known.groupBy("fuelType", "group", "name", "settlementDate").agg(F.sum("generation").alias("mw"), F.count("*").alias("n"))
+    calm, other = F.col("calm"), ~F.col("calm")
+    result = day_sums.join(days, "settlementDate").groupBy("fuelType", "group", "name").agg(
+        F.count_if(calm).alias("calm_days"), F.count_if(other).alias("other_days"),
+        *(F.try_divide(F.sum(F.when(kind, F.col("mw"))), F.sum(F.when(kind, F.col("n")))).alias(name)
+          for kind, name in ((calm, "calm_mean_mw"), (other, "other_mean_mw"))))
+    return result.withColumn("cover_mw", F.round(F.col("calm_mean_mw") - F.col("other_mean_mw"), 3))

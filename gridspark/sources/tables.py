@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspark.sources import schemas
 
 FUEL_READINGS = "fuel_readings"
+FUEL_HALFHOURLY = "fuel_halfhourly"
 SITE_REGISTER = "site_register"
 WEATHER_RESPONSES = "weather_responses"
 
 _SCHEMAS = {
     FUEL_READINGS: schemas.FUEL_READINGS,
+    FUEL_HALFHOURLY: schemas.FUEL_READINGS,
     SITE_REGISTER: schemas.SITE_REGISTER,
     WEATHER_RESPONSES: schemas.WEATHER_RESPONSES,
 }
