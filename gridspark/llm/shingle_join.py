@@ -6,7 +6,9 @@ of two sketches never exceeds the size of the symmetric difference of the two
 shingle sets.  A wanted similarity bounds that difference by ``d``; cut a
 sketch into more than ``d`` pieces and two similar documents agree on at least
 one whole piece (pigeonhole).  Documents are joined on equal pieces, within
-bands of set size that share one number of pieces.
+bands of set size that share one number of pieces.  These sketches are so wide
+that no two shingles share a bit; a piece is kept as the exclusive or of random
+codes of its set bits.
 
 Sketches have more pieces than ``d + 1``, and a document offers only the
 ``d + 1`` with the most set bits.  Of the pieces on which two similar documents
@@ -89,10 +91,12 @@ def offered_pieces(hashes: np.ndarray, percent: int) -> np.ndarray:
         offered = most_different(size, min(size * 100 // percent, high - 1), percent) + 1
         place = (hashes >> _U(32)) * _U(pieces) >> _U(32)  # ascending, as the hashes are
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        parity = np.zeros(pieces, _U)
-        parity[place[starts].astype(np.int64)] = np.bitwise_xor.reduceat(_U(1) << (hashes & _U(63)), starts)
+        parity, filled = np.zeros(pieces, _U), np.zeros(pieces, _U)
+        used = place[starts].astype(np.int64)
+        parity[used] = np.bitwise_xor.reduceat(_mix(hashes), starts)
+        filled[used] = np.diff(starts, append=size)
         key = _mix(parity ^ _mix(np.arange(pieces, dtype=_U) + _U(band << 40)))
-        rank = (np.bitwise_count(parity).astype(_U) << _U(57)) | (key >> _U(7))
+        rank = (np.minimum(filled, _U(127)) << _U(57)) | (key >> _U(7))
         keys.append(key[np.argpartition(rank, pieces - offered)[pieces - offered:]])
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
