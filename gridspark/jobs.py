@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.functions.fuel import FUEL_MAPPING, fuel_dimension
-from gridspark.operators import calendar, clustering, generation as gen_ops, reports, sites as site_ops, weather as weather_ops
+from gridspark.operators import calendar, clustering, generation as gen_ops, reports, site_output, sites as site_ops, weather as weather_ops
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import sites as site_plans
 from gridspark.plans import utilisation as util_plans
 from gridspark.plans import weather as weather_plans
 from gridspark.session import new_run_dir
-from gridspark.sources.tables import FUEL_HALFHOURLY, read_fuel_readings, read_site_register, read_table, read_weather_responses
+from gridspark.sources.tables import FUEL_HALFHOURLY, SITE_OUTPUT, read_fuel_readings, read_site_register, read_table, read_weather_responses
 
 # Standard report settings.
 CAPACITY_AS_OF = "2024-12-31"
@@ -240,6 +240,26 @@ def calm_day_cover(spark: SparkSession, tables_dir: str, threshold: float = LOW_
     return reports.calm_day_cover(settled, fuel_dimension(spark), threshold)
 
 
+def wind_only_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Could wind alone sustain the grid: daily balance and store level with wind scaled up to all demand."""
+    settled = gen_ops.settled_readings(read_table(spark, tables_dir, FUEL_HALFHOURLY))
+    return reports.wind_only_balance(settled, fuel_dimension(spark))
+
+
+def cluster_capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which regions carry calm days: capacity share and measured output per wind-site cluster and day."""
+    wind = read_table(spark, tables_dir, FUEL_HALFHOURLY).where("fuelType = 'WIND'")
+    return site_output.cluster_capacity_factor(
+        read_table(spark, tables_dir, SITE_OUTPUT), site_plans.stand_in_clustered_sites(_clean_sites(spark, tables_dir)),
+        gen_ops.settled_readings(wind))
+
+
+def wind_power_curve(spark: SparkSession, tables_dir: str, within_km: float = 50.0) -> DataFrame:
+    """Load of the metered wind sites by technology and the wind speed observed nearby."""
+    weather = weather_ops.history_hours(read_weather_responses(spark, tables_dir))
+    return site_output.wind_power_curve(read_table(spark, tables_dir, SITE_OUTPUT), _clean_sites(spark, tables_dir), weather, within_km)
+
+
 # --- weather ----------------------------------------------------------------
 
 def flatten_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

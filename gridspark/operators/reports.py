@@ -247,3 +247,29 @@ def calm_day_cover(settled: DataFrame, fuel_dim: DataFrame, threshold: float = 0
         *(F.try_divide(F.sum(F.when(kind, F.col("mw"))), F.sum(F.when(kind, F.col("n")))).alias(name)
           for kind, name in ((calm, "calm_mean_mw"), (other, "other_mean_mw"))))
     return result.withColumn("cover_mw", F.round(F.col("calm_mean_mw") - F.col("other_mean_mw"), 3))
+
+
+def wind_only_balance(settled: DataFrame, fuel_dim: DataFrame) -> DataFrame:
+    """Daily surplus or deficit if wind were scaled up to meet all demand, and the store this would take.
+
+    ``settled`` holds one value per half-hour and fuel.  Demand is the energy
+    of all known fuels, interconnectors and pumped storage included with their
+    sign.  ``wind_multiple`` makes wind meet demand over all days together;
+    ``store_mwh`` is the day-end level of a loss-free store that never runs
+    dry.  Without any wind these columns and the balance are null.
+
+    The readings are reduced to one row per day first, in whole numbers, so
+    running sums carry no rounding from day to day.
+    """
+    known = enrich_fuel(settled.where("generation is not null"), fuel_dim)
+    wind = F.when(F.col("fuelType") == "WIND", F.col("generation")).otherwise(0)
+    days = known.groupBy("settlementDate").agg(F.sum("generation").alias("demand"), F.sum(wind).alias("wind")).checkpoint()
+    sums = running_total(running_total(days, "settlementDate", "demand", "demand_so_far"), "settlementDate", "wind", "wind_so_far")
+    multiple = days.agg(F.try_divide(F.sum("demand"), F.sum("wind"))).scalar()
+    levels = sums.withColumn("wind_multiple", multiple).withColumn(
+        "level", (F.col("wind_so_far") * F.col("wind_multiple") - F.col("demand_so_far")) * 0.5).checkpoint()
+    lowest = levels.agg(F.least(F.min("level"), F.lit(0.0))).scalar()
+    return levels.select(
+        "settlementDate", (F.col("demand") * 0.5).cast("double").alias("demand_mwh"), (F.col("wind") * 0.5).cast("double").alias("wind_mwh"),
+        "wind_multiple", F.round((F.col("wind") * F.col("wind_multiple") - F.col("demand")) * 0.5, 3).alias("balance_mwh"),
+        F.round(F.col("level") - lowest, 3).alias("store_mwh"))

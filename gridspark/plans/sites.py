@@ -39,11 +39,15 @@ def cluster_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 0) ->
     return clustering.cluster_summary(features, centroids)
 
 
+def stand_in_clustered_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFrame:
+    """Clean sites with ``cluster``, the nearest of the ``k`` lowest-``ref_id`` sites' feature vectors."""
+    scaled = clustering.with_scaled_coordinates(clustering.encode_technology(clean)).checkpoint()
+    return clustering.assign_clusters(scaled, clustering.stand_in_centroids(scaled, k)).select(*clean.columns, "cluster")
+
+
 def assign_stand_in_clusters(clean: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFrame:
-    """Label each site with the nearest of the ``k`` lowest-``ref_id`` sites' feature vectors."""
-    features = clustering_features(clean).checkpoint()
-    centroids = clustering.stand_in_centroids(features, k)
-    return clustering.assign_clusters(features, centroids).select("ref_id", "cluster")
+    """The label of each site by :func:`stand_in_clustered_sites`."""
+    return stand_in_clustered_sites(clean, k).select("ref_id", "cluster")
 
 
 def wind_sites(clean: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> DataFrame:

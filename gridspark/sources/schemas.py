@@ -84,6 +84,16 @@ REGISTER_COLUMNS = [
 
 REGISTER = T.StructType([T.StructField(name, dtype) for _, name, dtype in REGISTER_COLUMNS])
 
+# Metered output of single wind sites: one row per site and half-hour, as landed.
+SITE_OUTPUT = T.StructType([
+    T.StructField("ref_id", T.LongType()),
+    T.StructField("settlementDate", T.DateType()),
+    T.StructField("settlementPeriod", T.IntegerType()),
+    T.StructField("startTime", T.TimestampNTZType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
 # Landed point-weather responses: one row per response body.
 WEATHER_RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),

@@ -14,12 +14,14 @@ from gridspark.sources import schemas
 FUEL_READINGS = "fuel_readings"
 FUEL_HALFHOURLY = "fuel_halfhourly"
 SITE_REGISTER = "site_register"
+SITE_OUTPUT = "site_output"
 WEATHER_RESPONSES = "weather_responses"
 
 _SCHEMAS = {
     FUEL_READINGS: schemas.FUEL_READINGS,
     FUEL_HALFHOURLY: schemas.FUEL_READINGS,
     SITE_REGISTER: schemas.SITE_REGISTER,
+    SITE_OUTPUT: schemas.SITE_OUTPUT,
     WEATHER_RESPONSES: schemas.WEATHER_RESPONSES,
 }
 

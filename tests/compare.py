@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["fuel_readings", "site_register", "weather_responses"]
+TABLES = ["fuel_readings", "fuel_halfhourly", "site_output", "site_register", "weather_responses"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

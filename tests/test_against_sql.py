@@ -6,6 +6,7 @@ import pytest
 
 from gridspark import jobs
 from gridspark.plans import generation_sql as g
+from gridspark.plans import output_sql as o
 from gridspark.plans import sites_sql as s
 from gridspark.plans import utilisation_sql as u
 from gridspark.plans import weather_sql as w
@@ -55,6 +56,9 @@ CASES = {
     "latest_forecast": (jobs.latest_forecast, w.LATEST_FORECAST_SQL),
     "forecast_at_horizon": (jobs.forecast_at_horizon, w.FORECAST_AT_HORIZON_SQL),
     "forecast_skill": (jobs.forecast_skill, w.FORECAST_SKILL_SQL),
+    "wind_only_balance": (jobs.wind_only_balance, o.WIND_ONLY_BALANCE_SQL),
+    "cluster_capacity_factor": (jobs.cluster_capacity_factor, o.CLUSTER_CAPACITY_FACTOR_SQL),
+    "wind_power_curve": (jobs.wind_power_curve, o.WIND_POWER_CURVE_SQL),
 }
 
 # The odd table set (nulls, repeated rows, repeated keys) for the core paths.
@@ -63,7 +67,7 @@ ODD_CASES = [
     "domestic_daily_fuel_stats", "daily_fuel_stats", "fuel_mix_stack", "clean_wind_sites",
     "cumulative_capacity", "running_capacity", "encode_technology", "standardize_coordinates",
     "validate_weather", "flatten_weather", "weather_history", "latest_forecast", "forecast_at_horizon",
-    "forecast_skill",
+    "forecast_skill", "wind_only_balance", "cluster_capacity_factor", "wind_power_curve",
 ]
 
 
