@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from gridspark.plans import weather as weather_plans
 from gridspark.functions.payload import FORECAST, HISTORY
 from gridspark.sinks.tables import read_back, write_partitioned, write_table
 from gridspark.sources import schemas
+from gridspark.sources.register import register_csv_rows
 
 READING_REJECT_SCHEMA = T.StructType(schemas.FUEL_READINGS.fields + [T.StructField("reason", T.StringType())])
 WEATHER_REJECT_SCHEMA = T.StructType([
@@ -45,6 +46,14 @@ FORECAST_SCHEMA = T.StructType(
     + [T.StructField("timestamp", T.TimestampNTZType())])
 
 
+def reading_fault() -> Column:
+    """The first check that a landed reading fails, or null."""
+    return (F.when(try_parse_iso_z("publishTime").isNull(), F.lit("bad publishTime"))
+            .when(try_parse_iso_z("startTime").isNull(), F.lit("bad startTime"))
+            .when(try_parse_date("settlementDate").isNull(), F.lit("bad settlementDate"))
+            .when(F.col("settlementPeriod").isNull(), F.lit("null settlementPeriod")))
+
+
 def type_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed readings into typed rows and rejects with a reason.
 
@@ -54,11 +63,7 @@ def type_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     occurrence, text unchanged.
     """
     pub, start, day = try_parse_iso_z("publishTime"), try_parse_iso_z("startTime"), try_parse_date("settlementDate")
-    reason = (F.when(pub.isNull(), F.lit("bad publishTime"))
-              .when(start.isNull(), F.lit("bad startTime"))
-              .when(day.isNull(), F.lit("bad settlementDate"))
-              .when(F.col("settlementPeriod").isNull(), F.lit("null settlementPeriod")))
-    marked = readings.withColumns({"_pub": pub, "_start": start, "_day": day, "reason": reason})
+    marked = readings.withColumns({"_pub": pub, "_start": start, "_day": day, "reason": reading_fault()})
     typed = marked.where(F.col("reason").isNull()).select(
         "dataset", F.col("_pub").alias("publishTime"), F.col("_start").alias("startTime"),
         F.col("_day").alias("settlementDate"), "settlementPeriod", "fuelType", "generation", "landed_at")
@@ -91,6 +96,42 @@ def ingest_site_register(spark: SparkSession, register: DataFrame, out_dir: str)
     return read_back(spark, f"{out_dir}/site_register", schemas.REGISTER)
 
 
+def load_register_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load the register's CSV edition into the typed site table and return it.
+
+    Rows with an unreadable number or date are written to
+    ``site_register_rejects`` with the reason, instead of losing the value.
+    """
+    rows = register_csv_rows(spark, path)
+    write_table(rows.where("reason is not null"), f"{out_dir}/site_register_rejects", mode="overwrite")
+    return ingest_site_register(spark, rows.where("reason is null"), out_dir)
+
+
+def load_readings_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load landed responses, one JSON array of readings per file, into the typed readings table and return it.
+
+    Each element is taken apart on its own, so a bad one costs no other.
+    Elements that :func:`type_readings` rejects or whose generation is no
+    whole number go to ``rejects`` with the reason, and so does a file that is
+    no JSON array, such as an error answer.  Loading a settlement day again replaces it.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    elements = F.when(F.col("value").rlike(r"\A\s*\["), F.from_json("value", "array<string>"))
+    files = files.select(F.col("_metadata.file_path").alias("file"), "value", elements.alias("elements"))
+    fields = [f for f in schemas.FUEL_READINGS.fields if f.name != "landed_at"]
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    read = (files.select("file", F.explode("elements").alias("element")).withColumn("r", F.from_json("element", texts))
+            .select("file", "element", F.col("r.generation").alias("given"),
+                    *[F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields]))
+    reason = F.coalesce(reading_fault(), F.when(F.col("given").isNotNull() & F.col("generation").isNull(), F.lit("bad generation")))
+    marked = read.withColumn("reason", reason)
+    typed, _ = type_readings(marked.where("reason is null").withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
+    write_partitioned(typed.drop("landed_at"), f"{out_dir}/readings", ["settlementDate"])
+    no_array = files.where("elements is null").select("file", F.col("value").alias("element"), F.lit("not a JSON array").alias("reason"))
+    write_table(marked.where("reason is not null").select("file", "element", "reason").union(no_array), f"{out_dir}/rejects", mode="append")
+    return read_back(spark, f"{out_dir}/readings", T.StructType([f for f in schemas.TYPED_FUEL_READINGS.fields if f.name != "landed_at"]))
+
+
 def publish_daily_fuel_stats(spark: SparkSession, readings: DataFrame, fuel_dim: DataFrame, out_dir: str,
                              dates: list[str] | None = None) -> DataFrame:
     """Publish daily domestic fuel statistics partitioned by settlement day.

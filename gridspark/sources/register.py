@@ -37,30 +37,42 @@ CSV_HEADERS = {
 }
 
 
-def read_register_csv(spark: SparkSession, path: str, date_format: str = "dd/MM/yyyy",
+NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def register_csv_rows(spark: SparkSession, path: str, date_format: str = "dd/MM/yyyy",
                       encoding: str = "UTF-8") -> DataFrame:
-    """Read the CSV edition (header row, quoted multi-line fields) into the register schema.
+    """The CSV edition (header row, quoted multi-line fields) in the register schema, with a ``reason``.
 
-    Headers are matched by exact text (backtick-quoted, since several contain
-    dots and brackets); a missing header fails the read.  Columns of the
-    register schema that the CSV does not carry are null.  Dates use
-    ``date_format``; text that does not parse becomes null.
+    Headers are matched by exact text, in any order; a missing header fails
+    the read.  Columns of the register schema that the CSV does not carry are
+    null, as is empty text.  ``reason`` names the first column whose number or
+    date cannot be read, and is null for a row that is read whole.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", encoding).option("inferSchema", False).csv(path))
     by_name = {plain: header for header, plain in CSV_HEADERS.items()}
-    cols = []
+    cols, reasons = [], []
     for field in SITE_REGISTER.fields:
         header = by_name.get(field.name)
         if header is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.trim(F.col(f"`{header}`"))
+        text = value = F.nullif(F.col(f"`{header}`"), F.lit(""))
         if isinstance(field.dataType, T.DateType):
-            value = F.try_to_date(text, date_format)
-        elif isinstance(field.dataType, (T.DoubleType, T.IntegerType, T.LongType)):
-            value = F.regexp_replace(F.col(f"`{header}`"), ",", "").try_cast(field.dataType)
-        else:
-            value = F.col(f"`{header}`")
+            value = F.try_to_date(F.trim(text), date_format)
+        elif not isinstance(field.dataType, T.StringType):
+            number = F.regexp_replace(F.trim(text), ",", "")
+            value = F.when(number.rlike(NUMBER), number.try_cast(field.dataType))
+        if value is not text:
+            reasons.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"unreadable {header}")))
         cols.append(value.alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*cols, F.coalesce(*reasons).alias("reason"))
+
+
+def read_register_csv(spark: SparkSession, path: str, date_format: str = "dd/MM/yyyy",
+                      encoding: str = "UTF-8") -> DataFrame:
+    """The CSV edition in the register schema; a row that cannot be read whole fails the query."""
+    rows = register_csv_rows(spark, path, date_format, encoding)
+    checked = F.when(F.col("reason").isNull(), F.col("ref_id")).otherwise(F.raise_error(F.col("reason")))
+    return rows.withColumn("ref_id", checked).select(*[f.name for f in SITE_REGISTER.fields])

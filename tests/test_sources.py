@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from gridspark.sinks.ingest import load_readings_json, load_register_csv
 from gridspark.sources import schemas
 from gridspark.sources.register import CSV_HEADERS, read_register_csv
 from gridspark.sources.tables import read_fuel_readings, read_landed_json
@@ -38,3 +39,36 @@ def test_landed_json_round_trip(spark, sf001, tmp_path):
     assert back == expected
     first = min(r["publishTime"] for r in rows)
     assert gen_plans.scan_generation(landed, first, first).count() == sum(r["publishTime"] == first for r in rows)
+
+
+def test_register_load_sets_unreadable_rows_aside(spark, tmp_path):
+    """Rows made up for the test: a capacity, a date and a whole number that cannot be read."""
+    headers = sorted(CSV_HEADERS)  # any order will do
+    rows = [{"Ref ID": "1", "Site Name": " Moor ", "Installed Capacity (MWelec)": "1,250.5", "Operational": "05/03/2011"},
+            {"Ref ID": "2", "Installed Capacity (MWelec)": "n/a"}, {"Ref ID": "3", "Operational": "31/02/2011"},
+            {"Ref ID": "4", "No. of Turbines": "5d"}]
+    lines = [headers, *([row.get(h, "") for h in headers] for row in rows)]
+    (tmp_path / "register.csv").write_text("".join(",".join(f'"{v}"' for v in line) + "\n" for line in lines))
+    out = str(tmp_path / "out")
+    [kept] = load_register_csv(spark, str(tmp_path / "register.csv"), out).collect()
+    assert (kept["ref_id"], kept["site_name"], kept["installed_capacity_mw"], kept["country"]) == (1, " Moor ", 1250.5, None)
+    rejects = spark.read.parquet(f"{out}/site_register_rejects").select("ref_id", "reason").collect()
+    assert sorted(map(tuple, rejects)) == [(2, "unreadable Installed Capacity (MWelec)"), (3, "unreadable Operational"),
+                                           (4, "unreadable No. of Turbines")]
+
+
+def test_readings_load_goes_past_errors(spark, tmp_path):
+    """Responses made up for the test: good and bad readings, an error answer and a cut-off file."""
+    good = {"unknown": {"a": [1]}, "generation": None, "fuelType": "WIND", "settlementPeriod": 3, "settlementDate": "2024-06-01",
+            "startTime": "2024-06-01T00:00:00Z", "publishTime": "2024-06-01T00:05:00Z", "dataset": "FUELINST"}
+    bad = [good | {"publishTime": "2024-06-01 00:05"}, good | {"settlementPeriod": None}, good | {"generation": "many"}, 7]
+    (tmp_path / "in").mkdir()
+    for name, text in (("a", json.dumps([good, *bad, good])), ("b", '{"error": "quota exceeded"}'), ("c", json.dumps([good])[:-9])):
+        (tmp_path / "in" / f"{name}.json").write_text(text)
+    out = str(tmp_path / "out")
+    rows = load_readings_json(spark, str(tmp_path / "in"), out).collect()
+    moment = dt.datetime(2024, 6, 1)
+    assert list(map(tuple, rows)) == [("FUELINST", moment.replace(minute=5), moment, moment.date(), 3, "WIND", None)] * 2
+    reasons = [r["reason"] for r in spark.read.parquet(f"{out}/rejects").collect()]
+    assert sorted(reasons) == ["bad generation", "bad publishTime", "bad publishTime", "not a JSON array", "not a JSON array",
+                               "null settlementPeriod"]
