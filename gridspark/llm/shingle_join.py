@@ -84,7 +84,8 @@ def size_bands(percent: int, largest: int) -> list[tuple[int, int]]:
 def offered_pieces(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the sketch pieces on which a similar set must meet this one."""
     size, keys = len(hashes), []
-    for band, (low, high) in enumerate(size_bands(percent, 1 << max(3, size.bit_length()))):
+    largest_partner = size * 100 // percent
+    for band, (low, high) in enumerate(size_bands(percent, 1 << max(3, largest_partner.bit_length()))):
         if not low <= size < high:
             continue
         pieces = most_different(high, high, percent) * 4 // 3 + 2

@@ -71,6 +71,23 @@ def test_similar_sets_always_share_a_piece():
                 assert np.intersect1d(shingle_join.offered_pieces(a, 80), shingle_join.offered_pieces(b, 80)).size
 
 
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_a_set_shares_a_piece_with_its_extensions(percent):
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    for size in (*range(100, 136), *range(230, 260), *range(490, 516)):
+        offered = shingle_join.offered_pieces(np.sort(hashes[:size]), percent)
+        for longer in {size + 1, (size + size * 100 // percent) // 2, size * 100 // percent}:
+            assert np.intersect1d(offered, shingle_join.offered_pieces(np.sort(hashes[:longer]), percent)).size, (size, longer)
+
+
+def test_copies_with_appended_words_are_similar(spark):
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(words[start:start + n]) for start, size, longer in ((0, 123, 138), (150, 253, 283)) for n in (size, longer)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(rows, 4, 85).collect()}
+    assert found == _groups(texts, 4, 85) == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_keep_one_of_each(docs, texts):
     kept = shingle_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
