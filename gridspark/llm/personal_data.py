@@ -36,7 +36,7 @@ LOOSE = {
 #: What every match must hold besides.
 CHECKS = {
     "email": "true",
-    "ip": r"m rlike '^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:[.]|$)){4}$'",
+    "ip": r"m rlike '^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})(?:[.]|$)){4}$'",
     "card": """length(translate(m, ' -', '')) between 16 and 19 and aggregate(
         transform(split(reverse(translate(m, ' -', '')), ''), (d, i) -> if(i % 2 = 0, int(d), int(d) * 2 - if(int(d) > 4, 9, 0))),
         0, (a, d) -> a + d) % 10 = 0""",

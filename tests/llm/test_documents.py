@@ -147,7 +147,8 @@ def test_mix_without_rows_or_words(spark, docs):
 #: Made-up personal data.
 PERSONAL = ["jo@mail.example.com,a@b.c_d@e.f x@y 1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 001.002.003.004 é", None, "",
             "4012888888881881 4012 8888 8888 1881 4012888888881882 +1 (713) 555-8702 tel +4 +12345678901234567 " * 3,
-            "1" * 3000 + "." * 50 + "a." * 3000 + "@x.y", "@@@@....++++----1-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1"]
+            "1" * 3000 + "." * 50 + "a." * 3000 + "@x.y", "@@@@....++++----1-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1",
+            "10.0.0.1 0.0.0.0 192.168.000.1 000.0.00.0000 0.256.0.1 0.0.0.0300 10.0.0"]
 
 
 def test_strict_spans_match_plain_patterns(spark):
@@ -174,6 +175,11 @@ def test_redaction_keeps_other_text_and_columns(spark):
     assert personal_data.redact(rows.limit(0)).count() == 0
 
 
+def test_addresses_with_zero_parts_are_redacted(spark):
+    rows = spark.createDataFrame([("hosts 10.0.0.1, 0.0.0.0 and 192.168.000.1",)], "text string")  # made-up addresses
+    assert personal_data.redact(rows).first()["text"] == "hosts [IP], [IP] and [IP]"
+
+
 def test_licences_come_from_notices_or_directories(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "text"), ("a/b/y.txt", "Licensed under the Apache License, Version 2.0."),
              ("a/b/c/d/COPYING", "GNU General Public License, version 3"), ("a/b/c/d/e/z.txt", None), ("q.txt", ""), (None, "text")]
