@@ -188,6 +188,28 @@ def test_licences_come_from_notices_or_directories(spark):
                      "a/b/c/d/e/z.txt": ("GPL-3.0", "a/b/c/d"), "q.txt": (None, None), None: (None, None)}
 
 
+def test_a_notice_is_found_whatever_surrounds_it(spark):
+    own = "Licensed by Zorblax under the Apache License, Version 2.0"
+    others = [(f"o{i}", f"Licensed by holder{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} under the terms of a license") for i in range(3000)]
+    schema, found = "path string, text string", []
+    for files in ([("x", own)], [("x", own), *others]):
+        rows = licences.detect_licences(spark.createDataFrame(files, schema)).where("licence is not null").collect()
+        found.append([(r["path"], r["licence"], r["score"]) for r in rows])
+    assert found[0] == found[1] and [f[:2] for f in found[0]] == [("x", "Apache-2.0")]
+    filler = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(139))
+    for text in (f"{filler} {own} {filler}", f"{filler} Licensed under the\nApache License, Version 2.0 {filler}"):
+        assert licences.detect_licences(spark.createDataFrame([("y", text)], schema)).first()["licence"] == "Apache-2.0"
+
+
+def test_texts_that_name_no_licence_match_none():
+    matcher = licences.Matcher(licences.TEMPLATES)
+    for text in (None, "", "released under a license", "licensed under the", "see the license", "a driver's licence mit dem Auto", "License version 2.0"):
+        assert matcher.best(text) is None, text
+    for licence, wording in licences.TEMPLATES:
+        assert matcher.best(wording) == (-1, licence)
+    assert [matcher.best(t)[1] for t in ("License: MIT", "the GPL version 3 license")] == ["MIT", "GPL-3.0"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
