@@ -230,7 +230,15 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     groups = similar_documents(docs, words, percent)
     others = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # a null text comes last; the other columns settle which of equal texts stays
+    order = F.struct(F.col("text").isNull(), "text", F.to_json(F.struct(*(c for c in docs.columns if c != "text"))))
+    one = (kept.join(small_side(repeated), "doc_id", "left_semi").select(docs.columns)
+           .groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), order).alias("row")).select("row.*"))
+    return kept.join(small_side(repeated), "doc_id", "left_anti").select(docs.columns).union(one)
 
 
 def near_duplicate_report(spark, tables_dir: str) -> DataFrame:

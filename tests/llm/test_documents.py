@@ -94,6 +94,14 @@ def test_keep_one_of_each(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == set(_groups(texts, 5, 80).values())
 
 
+def test_one_row_of_each_repeated_id_stays(spark):
+    rows = [(1, "b c", "x"), (1, "b c", "x"), (1, "b c", "y"), (2, "d", "x"), (3, None, "x"), (3, "e", "x"), (4, None, "x"), (4, None, "x"),
+            (None, "f", "x"), (None, "f", "x"), (5, "d", "x"), (5, "d", "x")]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, "b c", "x"), (2, "d", "x"), (3, "e", "x"), (4, None, "x"), (None, "f", "x"), (None, "f", "x")], key=str)
+
+
 def test_tokens_round_trip(docs, texts):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
     other = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
