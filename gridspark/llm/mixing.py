@@ -132,8 +132,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0)
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with all their columns.
 
-    The last round over a source's tape ends within a document, of which only
-    the first words are taken.  Documents without words have no part in a mix.
+    Documents stay whole: where the last round over a source's tape ends within
+    one, it is taken or left out, whichever comes nearer to the target.
+    Documents without words have no part in a mix.
     Texts are not shuffled: each document compares its place on the tape with
     the place where its source's last round ends.
     """
@@ -143,12 +144,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), see
     ends = stored(ends, "mixing-ends")
     rows = _measured(docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").cast("string").alias("source"), "text"), seed)
     rows = rows.where("size > 0").join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("name")))  # one row for each source
-    first_words = F.regexp_substr("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("end.words").cast("string"), F.lit("}+")))
-    last = (F.when(F.col("place") < F.col("end.place"), F.array("text"))
-            .when((F.col("place") == F.col("end.place")) & (F.col("end.words") < F.col("size")), F.array(first_words))
-            .when(F.col("place") == F.col("end.place"), F.array("text")).otherwise(F.array().cast("array<string>")))
-    copies = rows.select("row", F.explode(F.concat(F.array_repeat("text", F.col("rounds").cast("int")), last)).alias("words"))
-    return copies.select(*(F.col("words").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    last = (F.col("place") < F.col("end.place")) | (F.col("place") == F.col("end.place")) & (2 * F.col("end.words") >= F.col("size"))
+    times = F.col("rounds").cast("int") + F.coalesce(last, F.lit(False)).cast("int")
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def mix_report(spark, tables_dir: str) -> DataFrame:

@@ -54,6 +54,8 @@ CUES = {"email": "mail|contact|write|kontakt|correo", "ip": "ip|host|server|addr
         "card": "card|visa|credit|karte|carte|tarjeta", "phone": "phone|tel|call|mobile|fax|ruf"}
 CONTEXT_CHARS = 24
 EM_STEPS = 25
+#: Matches whose spans are gathered in one list.
+GROUP = 128
 _SPAN = "struct<kind:string,start:int,end:int,strict:boolean,form:int,known:int,context:int>"
 
 
@@ -61,20 +63,23 @@ def _spans(kind: str, pattern: str, strict: bool) -> str:
     """SQL for the matches of a pattern in ``text`` with their places and votes.
 
     Splitting the text at the matches gives the gaps between them, and the
-    lengths of gaps and matches add up to the places.
+    lengths of gaps and matches add up to the places.  Matches are gathered in
+    groups, as adding to a list copies it.
     """
     quoted = "r'" + pattern + "'"
     vote = f"if({CHECKS[kind]}, {int(strict)}, -1)"
-    return f"""aggregate(
-        zip_with(regexp_extract_all(text, {quoted}, 0), split(text, {quoted}, -1), (m, gap) -> named_struct('m', m, 'gap', gap)),
-        named_struct('at', 0, 'spans', cast(array() as array<{_SPAN}>)),
+    found = f"zip_with(regexp_extract_all(text, {quoted}, 0), split(text, {quoted}, -1), (m, gap) -> named_struct('m', m, 'gap', gap))"
+    group = f"""aggregate(slice(pieces, first, {GROUP}), named_struct('at', done.at, 'spans', cast(array() as array<{_SPAN}>)),
         (a, x) -> named_struct('at', a.at + length(x.gap) + coalesce(length(x.m), 0), 'spans',
             if(x.m is null, a.spans, array_append(a.spans, element_at(transform(array(x.m), m -> cast(named_struct(
                 'kind', '{kind}', 'start', a.at + length(x.gap), 'end', a.at + length(x.gap) + length(m), 'strict', {str(strict).lower()},
                 'form', {vote}, 'known', if({GAZETTEER[kind]}, 1, -1),
                 'context', case when right(x.gap, {CONTEXT_CHARS}) rlike '(?i)({CUES[kind]})' then 1
-                                when x.gap rlike '[\\\\p{{L}}0-9]$' then -1 else 0 end) as {_SPAN})), 1)))),
-        a -> a.spans)"""
+                                when x.gap rlike '[\\\\p{{L}}0-9]$' then -1 else 0 end) as {_SPAN})), 1)))))"""
+    return f"""element_at(transform(array({found}), pieces -> aggregate(sequence(1, size(pieces), {GROUP}),
+        named_struct('at', 0, 'groups', cast(array() as array<array<{_SPAN}>>)),
+        (done, first) -> element_at(transform(array({group}), g -> named_struct('at', g.at, 'groups', array_append(done.groups, g.spans))), 1),
+        done -> flatten(done.groups))), 1)"""
 
 
 def candidates() -> Column:
@@ -117,7 +122,7 @@ def train_classifier(found: DataFrame) -> str:
     names = [*votes, *KINDS]
     table = found.sparkSession.createDataFrame(rows, [*names, "label", "weight"])
     model = LogisticRegression(weightCol="weight", regParam=0.01).fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
-    terms = [f"{c!r}D * {v}" for c, v in zip(model.coefficients.tolist(), [*(f"x.{v}" for v in votes), *(f"int(x.kind = '{k}')" for k in KINDS)])]
+    terms = [f"{c!r}D * {v}" for c, v in zip(model.coefficients.toArray().tolist(), [*(f"x.{v}" for v in votes), *(f"int(x.kind = '{k}')" for k in KINDS)])]
     return f"{model.intercept!r}D + {' + '.join(terms)} > 0"
 
 
@@ -140,15 +145,24 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Other columns stay; null texts stay null.  Where spans of two kinds
-    overlap, what the first leaves of the second is replaced as well.
+    overlap, what the first leaves of the second is replaced as well.  Rows are
+    written with their spans, so that no text is searched twice.
     """
-    found = docs.withColumn("spans", F.coalesce(candidates(), F.expr(f"cast(array() as array<{_SPAN}>)")))
-    text = F.expr("""aggregate(array_sort(spans, (a, b) -> case when a.start <> b.start then a.start - b.start else b.end - a.end end),
-        named_struct('at', 0, 'parts', cast(array() as array<string>)),
+    spans = F.coalesce(candidates(), F.expr(f"cast(array() as array<{_SPAN}>)"))
+    found = stored(docs.select(F.struct("*").alias("row"), spans.alias("spans")), "redaction").withColumn("text", F.col("row.text"))
+    # Places count from the start of a string, so each group of spans works on its own stretch of the text.
+    group = """aggregate(g, named_struct('at', done.at, 'parts', cast(array() as array<string>)),
         (a, x) -> if(x.end <= a.at, a, named_struct('at', x.end, 'parts', concat(a.parts, array(
-            substring(text, a.at + 1, greatest(x.start - a.at, 0)), concat('[', upper(x.kind), ']'))))),
-        a -> concat(array_join(a.parts, ''), substring(text, a.at + 1)))""")
-    return find_personal_data(found).withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).select(docs.columns)
+            substring(stretch, a.at - done.at + 1, greatest(x.start - a.at, 0)), concat('[', upper(x.kind), ']'))))),
+        a -> named_struct('at', a.at, 'parts', array_append(done.parts, array_join(a.parts, ''))))"""
+    text = F.expr(f"""element_at(transform(array(
+        array_sort(spans, (a, b) -> case when a.start <> b.start then a.start - b.start else b.end - a.end end)), s -> aggregate(
+            transform(sequence(1, size(s), {GROUP}), first -> slice(s, first, {GROUP})),
+            named_struct('at', 0, 'parts', cast(array() as array<string>)),
+            (done, g) -> element_at(transform(array(substring(text, done.at + 1, array_max(transform(g, x -> x.end)) - done.at)), stretch -> {group}), 1),
+            done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))), 1)""")
+    redacted = F.when(F.size("spans") > 0, text).otherwise(F.col("text"))
+    return find_personal_data(found).select(*(redacted.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: str) -> Column:

@@ -144,7 +144,11 @@ def test_mix_meets_targets(docs):
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r["text"] or "").split()) for r in mixed.collect()) == pytest.approx(sum(r["taken"] for r in rows), abs=5)
+    given, taken = {tuple(r) for r in docs.collect()}, mixed.collect()
+    assert {tuple(r) for r in taken} <= given  # whole documents, unchanged
+    for source in {r["source"] for r in rows}:
+        words, own = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r["text"])) for r in taken if r["source"] == source), [r for r in rows if r["source"] == source]
+        assert abs(words - sum(r["taken"] for r in own)) <= max(r["size"] for r in own) / 2
 
 
 def test_mix_without_rows_or_words(spark, docs):
@@ -179,10 +183,23 @@ def test_strict_spans_match_plain_patterns(spark):
 
 def test_redaction_keeps_other_text_and_columns(spark):
     rows = spark.createDataFrame([("write to jo@mail.example.com or call +1 (713) 555-8702 now", 1), (None, 2), ("nothing", 3)], "text string, spans_ int")
-    assert [tuple(r) for r in personal_data.redact(rows).collect()] == [("write to [EMAIL] or call [PHONE] now", 1), (None, 2), ("nothing", 3)]
+    assert {tuple(r) for r in personal_data.redact(rows).collect()} == {("write to [EMAIL] or call [PHONE] now", 1), (None, 2), ("nothing", 3)}
     assert personal_data.redact(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text, redacted", [("mail a@b.com now", "mail [EMAIL] now"), ("host 10.1.2.3", "host [IP]"), ("call +1 713 555 8702 x", "call [PHONE] x"),
+                                            ("4012888888881881", "[CARD]")])
+def test_one_candidate_is_enough(spark, text, redacted):
+    rows = spark.createDataFrame([(text, "clash")], "text string, spans string")  # made-up data
+    assert [tuple(r) for r in personal_data.redact(rows).collect()] == [(redacted, "clash")]
+
+
+def test_many_spans_in_one_text(spark):
+    text = " ".join(f"n{i}@mail.example.com" for i in range(20_000))  # made-up addresses
+    rows = spark.createDataFrame([(text,)], "text string")
+    assert personal_data.redact(rows).first()["text"] == " ".join(["[EMAIL]"] * 20_000)
+
+
 def test_addresses_with_zero_parts_are_redacted(spark):
     rows = spark.createDataFrame([("hosts 10.0.0.1, 0.0.0.0 and 192.168.000.1",)], "text string")  # made-up addresses
     assert personal_data.redact(rows).first()["text"] == "hosts [IP], [IP] and [IP]"
