@@ -61,7 +61,7 @@ def domestic_generation_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def daily_fuel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily fuel statistics on whole-snapshot shares."""
-    return gen_plans.daily_fuel_stats(generation_mix(spark, tables_dir))
+    return gen_plans.daily_fuel_stats(generation_mix(spark, tables_dir, start=None, end=None))
 
 
 def domestic_daily_fuel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def daily_fuel_stats_approx(spark: SparkSession, tables_dir: str, accuracy: int
 def fuel_mix_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuel-mix fractions per start time in stacking order."""
     names = [name for _, _, name in FUEL_MAPPING]
-    return reports.fuel_mix_stack(generation_mix(spark, tables_dir), names)
+    return reports.fuel_mix_stack(generation_mix(spark, tables_dir, start=None, end=None), names)
 
 
 def generation_envelope_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +297,11 @@ def forecast_at_horizon(spark: SparkSession, tables_dir: str, now: str = "2024-0
     return weather_plans.forecast_at_horizon(read_weather_responses(spark, tables_dir), now, horizon_hours)
 
 
+def forecast_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which forecast was current when, for every point and hour."""
+    return weather_plans.forecast_timeline(read_weather_responses(spark, tables_dir))
+
+
 def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The freshest forecast for every point and hour."""
     return weather_plans.latest_forecast(read_weather_responses(spark, tables_dir))

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridspark.functions.payload import FORECAST, HISTORY
 from gridspark.functions.times import ingest_time, utc_literal
@@ -90,6 +91,32 @@ def forecast_at_horizon(responses: DataFrame, now, horizon_hours: int) -> DataFr
     return w.freshest(at_target, ["latitude", "longitude"], FORECAST_COLUMNS)
 
 
+def forecast_timeline(responses: DataFrame) -> DataFrame:
+    """Every forecast that was ever the freshest for its point and hour, with the time it stayed so.
+
+    ``valid_from`` is the time of its request and ``valid_to`` that of the next
+    one, null for the last.  Of forecasts requested at the same time the one of
+    the smallest response id counts.
+    """
+    keys = ["latitude", "longitude", "time"]
+    asked = w.freshest(w.forecast_hours(responses, distinct=False), [*keys, "requested_at"], FORECAST_COLUMNS)
+    # a group holds the requests for one hour at one point, however long the table's history is
+    following = F.lead("requested_at").over(Window.partitionBy(*keys).orderBy("requested_at"))
+    return asked.withColumns({"valid_from": F.col("requested_at"), "valid_to": following}).select(
+        "response_id", *keys, "valid_from", "valid_to", *FORECAST_PARAMETERS)
+
+
+def forecasts_at_moments(timeline: DataFrame, moments: DataFrame, horizon_hours: int) -> DataFrame:
+    """What :func:`forecast_at_horizon` gives for each ``now`` in ``moments``, from a stored timeline in one pass.
+
+    Each moment asks for one hour, so the join is on hours and only then compares times.
+    """
+    asked = moments.select("now").distinct().withColumn(
+        "time", F.date_trunc("hour", F.col("now") + F.make_dt_interval(hours=F.lit(horizon_hours))).cast("timestamp_ntz"))
+    current = (F.col("valid_from") <= F.col("now")) & (F.col("valid_to").isNull() | (F.col("now") < F.col("valid_to")))
+    return timeline.join(asked, "time").where(current).select("now", *timeline.columns)
+
+
 def forecast_skill(responses: DataFrame, parameter: str = "windSpeed") -> DataFrame:
     """Forecast against observed ``parameter`` per point and lead time, from valid responses of both kinds."""
     return reports.forecast_skill(w.forecast_hours(responses), w.history_hours(responses), parameter)

@@ -101,6 +101,16 @@ FROM valid_hours WHERE kind = 'forecast'
 QUALIFY row_number() OVER (PARTITION BY latitude, longitude, time
                            ORDER BY requested_at DESC, response_id ASC) = 1"""
 
+_PARAMETER_COLS = _FORECAST_COLS.split("time, ", 1)[1]
+FORECAST_TIMELINE_SQL = f"""WITH {VALID_HOURS_CTE},
+asked AS (
+  SELECT * FROM valid_hours WHERE kind = 'forecast'
+  QUALIFY row_number() OVER (PARTITION BY latitude, longitude, time, requested_at ORDER BY response_id) = 1
+)
+SELECT response_id, latitude, longitude, time, requested_at AS valid_from,
+  lead(requested_at) OVER (PARTITION BY latitude, longitude, time ORDER BY requested_at) AS valid_to, {_PARAMETER_COLS}
+FROM asked"""
+
 # Now 2024-06-15T10:20:00, horizon 6 hours: target hour 2024-06-15T16:00:00.
 FORECAST_AT_HORIZON_SQL = f"""WITH {VALID_HOURS_CTE}
 SELECT {_FORECAST_COLS}

@@ -15,7 +15,8 @@ from gridspark.operators.weather import POSITION, checked_responses, distinct_ho
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import weather as weather_plans
 from gridspark.functions.payload import FORECAST, HISTORY
-from gridspark.sinks.tables import read_back, write_partitioned, write_table
+from gridspark.sinks.tables import read_back, write_partitioned
+from gridspark.sinks.versions import read_parts, replace_parts
 from gridspark.sources import schemas
 from gridspark.sources.register import register_csv_rows
 
@@ -81,19 +82,31 @@ def as_landed(typed: DataFrame) -> DataFrame:
 def ingest_generation_readings(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
     """Write typed readings partitioned by settlement day and the rejects; return the typed table.
 
-    A rerun over some days replaces only those days' partitions.  Rejects are
-    partitioned by their ``settlementDate`` text, so they go with their day.
+    A rerun replaces the days of its rows, by their ``settlementDate`` text, and
+    no other; a day whose rows are all good, or all bad, keeps nothing of the other kind.
     """
     typed, rejects = type_readings(readings)
-    write_partitioned(typed, f"{out_dir}/readings", ["settlementDate"])
-    write_partitioned(rejects, f"{out_dir}/rejects", ["settlementDate"])
-    return read_back(spark, f"{out_dir}/readings", schemas.TYPED_FUEL_READINGS)
+    day = F.coalesce(F.col("settlementDate").cast("string"), F.lit("none"))
+    days = readings.select(day.alias("day")).distinct()
+    replace_parts(typed, f"{out_dir}/readings", day, days)
+    replace_parts(rejects, f"{out_dir}/rejects", day, days)
+    return read_parts(spark, f"{out_dir}/readings", schemas.TYPED_FUEL_READINGS)
+
+
+def read_reading_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected readings, each with its reason."""
+    return read_parts(spark, f"{out_dir}/rejects", READING_REJECT_SCHEMA)
+
+
+def _replace_table(rows: DataFrame, path: str) -> None:
+    """Replace a table that has no parts; readers keep the earlier one until the new one is complete."""
+    replace_parts(rows, path, F.lit("all"), rows.sparkSession.createDataFrame([("all",)], "part string"))
 
 
 def ingest_site_register(spark: SparkSession, register: DataFrame, out_dir: str) -> DataFrame:
     """Write the register's 17 working columns as a typed table and return it."""
-    write_table(project_site_columns(register), f"{out_dir}/site_register", mode="overwrite")
-    return read_back(spark, f"{out_dir}/site_register", schemas.REGISTER)
+    _replace_table(project_site_columns(register), f"{out_dir}/site_register")
+    return read_parts(spark, f"{out_dir}/site_register", schemas.REGISTER)
 
 
 def load_register_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
@@ -103,33 +116,13 @@ def load_register_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     ``site_register_rejects`` with the reason, instead of losing the value.
     """
     rows = register_csv_rows(spark, path)
-    write_table(rows.where("reason is not null"), f"{out_dir}/site_register_rejects", mode="overwrite")
+    _replace_table(rows.where("reason is not null"), f"{out_dir}/site_register_rejects")
     return ingest_site_register(spark, rows.where("reason is null"), out_dir)
 
 
-def load_readings_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Load landed responses, one JSON array of readings per file, into the typed readings table and return it.
-
-    Each element is taken apart on its own, so a bad one costs no other.
-    Elements that :func:`type_readings` rejects or whose generation is no
-    whole number go to ``rejects`` with the reason, and so does a file that is
-    no JSON array, such as an error answer.  Loading a settlement day again replaces it.
-    """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    elements = F.when(F.col("value").rlike(r"\A\s*\["), F.from_json("value", "array<string>"))
-    files = files.select(F.col("_metadata.file_path").alias("file"), "value", elements.alias("elements"))
-    fields = [f for f in schemas.FUEL_READINGS.fields if f.name != "landed_at"]
-    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
-    read = (files.select("file", F.explode("elements").alias("element")).withColumn("r", F.from_json("element", texts))
-            .select("file", "element", F.col("r.generation").alias("given"),
-                    *[F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields]))
-    reason = F.coalesce(reading_fault(), F.when(F.col("given").isNotNull() & F.col("generation").isNull(), F.lit("bad generation")))
-    marked = read.withColumn("reason", reason)
-    typed, _ = type_readings(marked.where("reason is null").withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
-    write_partitioned(typed.drop("landed_at"), f"{out_dir}/readings", ["settlementDate"])
-    no_array = files.where("elements is null").select("file", F.col("value").alias("element"), F.lit("not a JSON array").alias("reason"))
-    write_table(marked.where("reason is not null").select("file", "element", "reason").union(no_array), f"{out_dir}/rejects", mode="append")
-    return read_back(spark, f"{out_dir}/readings", T.StructType([f for f in schemas.TYPED_FUEL_READINGS.fields if f.name != "landed_at"]))
+def read_register_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Register rows that could not be read whole, each with its reason."""
+    return read_parts(spark, f"{out_dir}/site_register_rejects", T.StructType([*schemas.SITE_REGISTER.fields, T.StructField("reason", T.StringType())]))
 
 
 def publish_daily_fuel_stats(spark: SparkSession, readings: DataFrame, fuel_dim: DataFrame, out_dir: str,
@@ -154,9 +147,13 @@ def publish_daily_fuel_stats(spark: SparkSession, readings: DataFrame, fuel_dim:
     return read_published_stats(spark, out_dir)
 
 
+def _with_position(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(POSITION, T.IntegerType())])
+
+
 def read_hours(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored hourly table, each hour of a response once however often the response was loaded."""
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(POSITION, T.IntegerType())])).parquet(path)
+    stored = spark.read.schema(_with_position(schema)).parquet(path)
     return distinct_hours(stored).select(*[f.name for f in schema.fields])
 
 
@@ -169,15 +166,16 @@ def _weather_load(spark: SparkSession, responses: DataFrame, kind: str, out_dir:
                   ingested_at, schema: T.StructType, load: str | None) -> DataFrame:
     """Write one load's hours and rejects; both passes parse where the rows lie and keep nothing in memory.
 
-    Everything is partitioned by ``load``: a repeated load replaces itself and no other.
+    A repeated load replaces itself whole and no other.
     """
-    name = F.lit(load or uuid.uuid4().hex)
+    name = load or uuid.uuid4().hex
+    this = spark.createDataFrame([(name,)], "load string")
     checked = checked_responses(responses, kind)
-    hours = weather_plans.hours_to_store(checked, kind, ingested_at).withColumn("load", name)
+    hours = weather_plans.hours_to_store(checked, kind, ingested_at)
     # Monthly partitions: an hourly table partitioned by day makes many tiny files.
-    write_partitioned(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", ["load", "month"])
-    write_partitioned(rejected(checked).withColumn("load", name), f"{out_dir}/{table}_rejects", ["load"])
-    return read_hours(spark, f"{out_dir}/{table}", schema)
+    replace_parts(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", F.lit(name), this, ("month",))
+    replace_parts(rejected(checked), f"{out_dir}/{table}_rejects", F.lit(name), this)
+    return distinct_hours(read_parts(spark, f"{out_dir}/{table}", _with_position(schema))).select(*[f.name for f in schema.fields])
 
 
 def ingest_weather_history(spark: SparkSession, responses: DataFrame, out_dir: str, ingested_at=None,
@@ -196,5 +194,5 @@ def ingest_weather_forecasts(spark: SparkSession, responses: DataFrame, out_dir:
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Read a weather rejects table, one row per response."""
-    return spark.read.schema(WEATHER_REJECT_SCHEMA).parquet(path).dropDuplicates(["response_id"])
+    """Rejected weather responses of all loads, one row per response."""
+    return read_parts(spark, path, WEATHER_REJECT_SCHEMA).dropDuplicates(["response_id"])

@@ -1,7 +1,7 @@
 """The three storage layers: landed copies, typed clean tables and published reports.
 
-``landed``   raw rows exactly as received, partitioned by load and landing month,
-             so a new load never replaces an earlier one;
+``landed``   raw rows exactly as received, by load and landing month, so that a
+             repeated load replaces itself and no other;
 ``clean``    typed tables with rejects quarantined beside them;
 ``reports``  the published daily fuel statistics, wind utilisation and
              cumulative capacity.
@@ -27,7 +27,8 @@ from gridspark.sinks.ingest import (
     as_landed, ingest_generation_readings, ingest_site_register, ingest_weather_forecasts, ingest_weather_history,
     publish_daily_fuel_stats,
 )
-from gridspark.sinks.tables import write_partitioned, write_table
+from gridspark.sinks.tables import write_partitioned
+from gridspark.sinks.versions import read_parts, replace_parts
 from gridspark.sources import schemas
 from gridspark.operators.sites import clean_wind_sites
 
@@ -48,16 +49,17 @@ def write_landed(readings: DataFrame, register: DataFrame, responses: DataFrame,
 
     ``load`` names the load; repeating a name replaces that load.  By default each call is a new one.
     """
-    name = F.lit(load or uuid.uuid4().hex)
+    name = load or uuid.uuid4().hex
+    this = readings.sparkSession.createDataFrame([(name,), ("all",)], "load string")
     paths = {
         "fuel_readings": f"{root}/{LANDED}/fuel_readings",
         "site_register": f"{root}/{LANDED}/site_register",
         "weather_responses": f"{root}/{LANDED}/weather_responses",
     }
     month = F.date_format("landed_at", "yyyy-MM")
-    write_partitioned(readings.withColumns({"load": name, "landed_month": month}), paths["fuel_readings"], ["load", "landed_month"])
-    write_table(register, paths["site_register"], mode="overwrite")
-    write_partitioned(responses.withColumns({"load": name, "landed_month": month}), paths["weather_responses"], ["load", "landed_month"])
+    for table, rows in (("fuel_readings", readings), ("weather_responses", responses)):
+        replace_parts(rows.withColumn("landed_month", month), paths[table], F.lit(name), this.where("load <> 'all'"), ("landed_month",))
+    replace_parts(register, paths["site_register"], F.lit("all"), this.where("load = 'all'"))
     return paths
 
 
@@ -75,9 +77,7 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
                    "weather_responses": schemas.WEATHER_RESPONSES}
     written = [(LANDED, name, path, raw_schemas[name]) for name, path in landed.items()]
 
-    landed_readings = spark.read.schema(schemas.FUEL_READINGS).parquet(landed["fuel_readings"])
-    landed_register = spark.read.schema(schemas.SITE_REGISTER).parquet(landed["site_register"])
-    landed_responses = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(landed["weather_responses"])
+    landed_readings, landed_register, landed_responses = (read_parts(spark, landed[name], schema) for name, schema in raw_schemas.items())
 
     clean_root = f"{root}/{CLEAN}"
     clean_readings = as_landed(ingest_generation_readings(spark, landed_readings, f"{clean_root}/generation"))
@@ -99,7 +99,7 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
     report_root = f"{root}/{REPORTS}"
     fuel_dim = fuel_dimension(spark)
     publish_daily_fuel_stats(spark, clean_readings, fuel_dim, report_root)
-    clean_sites = clean_wind_sites(spark.read.schema(schemas.REGISTER).parquet(f"{clean_root}/register/site_register"))
+    clean_sites = clean_wind_sites(read_parts(spark, f"{clean_root}/register/site_register", schemas.REGISTER))
     capacity = cumulative_capacity(clean_sites, as_of)
     write_partitioned(capacity.withColumn("year", F.year("date")), f"{report_root}/cumulative_capacity", ["year"])
     capacity_back = spark.read.schema(CAPACITY_SCHEMA).parquet(f"{report_root}/cumulative_capacity")
@@ -111,7 +111,7 @@ def write_layers(spark: SparkSession, readings: DataFrame, register: DataFrame,
         (REPORTS, "wind_utilisation", f"{report_root}/wind_utilisation", UTILISATION_SCHEMA),
     ]
 
-    counts = [spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+    counts = [(spark.read.schema(schema).parquet(path) if layer == REPORTS else read_parts(spark, path, schema)).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"), F.lit(path).alias("path"), "rows")
               for layer, table, path, schema in written]
     return reduce(DataFrame.unionByName, counts)

@@ -8,6 +8,8 @@ types, so the rest of the library sees one schema whichever edition landed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,17 +42,36 @@ CSV_HEADERS = {
 NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their header line; empty files have none and are left out.
+
+    One line per file reaches the driver.
+    """
+    first = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), first.alias("place"), "value")
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    # file paths come as addresses, in which special characters are written as codes
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return {r["header"]: r["files"] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list(name)).alias("files")).collect()}
+
+
 def register_csv_rows(spark: SparkSession, path: str, date_format: str = "dd/MM/yyyy",
                       encoding: str = "UTF-8") -> DataFrame:
     """The CSV edition (header row, quoted multi-line fields) in the register schema, with a ``reason``.
 
-    Headers are matched by exact text, in any order; a missing header fails
-    the read.  Columns of the register schema that the CSV does not carry are
+    Headers are matched by exact text, in any order and in each file on its own;
+    a missing header fails the read.  Columns of the register schema that the CSV does not carry are
     null, as is empty text.  ``reason`` names the first column whose number or
     date cannot be read, and is null for a row that is read whole.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", encoding).option("inferSchema", False).csv(path))
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("encoding", encoding).option("inferSchema", False))
+    groups = list(files_by_header(spark, path).values()) or [path]
+    return reduce(DataFrame.union, [_read_columns(reader.csv(files), date_format) for files in groups])
+
+
+def _read_columns(raw: DataFrame, date_format: str) -> DataFrame:
+    """The register's columns of files that share a header line."""
     by_name = {plain: header for header, plain in CSV_HEADERS.items()}
     cols, reasons = [], []
     for field in SITE_REGISTER.fields:

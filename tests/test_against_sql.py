@@ -56,6 +56,7 @@ CASES = {
     "latest_forecast": (jobs.latest_forecast, w.LATEST_FORECAST_SQL),
     "forecast_at_horizon": (jobs.forecast_at_horizon, w.FORECAST_AT_HORIZON_SQL),
     "forecast_skill": (jobs.forecast_skill, w.FORECAST_SKILL_SQL),
+    "forecast_timeline": (jobs.forecast_timeline, w.FORECAST_TIMELINE_SQL),
     "wind_only_balance": (jobs.wind_only_balance, o.WIND_ONLY_BALANCE_SQL),
     "cluster_capacity_factor": (jobs.cluster_capacity_factor, o.CLUSTER_CAPACITY_FACTOR_SQL),
     "wind_power_curve": (jobs.wind_power_curve, o.WIND_POWER_CURVE_SQL),

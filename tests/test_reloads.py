@@ -51,7 +51,7 @@ def test_one_day_rerun_keeps_other_rejects(spark, tmp_path):
     bad = spark.createDataFrame([_reading("2024-01-01", period=None), _reading("2024-01-02", period=None)], FUEL_READINGS)
     ingest.ingest_generation_readings(spark, bad, str(tmp_path))
     ingest.ingest_generation_readings(spark, bad.where("settlementDate = '2024-01-01'"), str(tmp_path))
-    assert spark.read.schema(ingest.READING_REJECT_SCHEMA).parquet(str(tmp_path / "rejects")).count() == 2
+    assert ingest.read_reading_rejects(spark, str(tmp_path)).count() == 2
 
 
 def test_emptied_day_disappears(spark, tmp_path):

@@ -48,7 +48,7 @@ def test_ingest_rejects_with_reasons(spark, tmp_path):
     df = spark.createDataFrame(rows, schemas.FUEL_READINGS)
     typed = ingest.ingest_generation_readings(spark, df, str(tmp_path / "gen"))
     assert typed.count() == 1
-    rejects = spark.read.schema(ingest.READING_REJECT_SCHEMA).parquet(str(tmp_path / "gen" / "rejects"))
+    rejects = ingest.read_reading_rejects(spark, str(tmp_path / "gen"))
     assert sorted(r["reason"] for r in rejects.collect()) == [
         "bad publishTime", "bad settlementDate", "bad startTime", "null settlementPeriod"]
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from gridspark.sinks.ingest import load_readings_json, load_register_csv
+import pytest
+from pyspark.errors import AnalysisException
+
+from gridspark.sinks.ingest import load_register_csv, read_register_rejects
+from gridspark.sinks.responses import load_readings_json, read_response_rejects
 from gridspark.sources import schemas
 from gridspark.sources.register import CSV_HEADERS, read_register_csv
 from gridspark.sources.tables import read_fuel_readings, read_landed_json
@@ -52,7 +56,7 @@ def test_register_load_sets_unreadable_rows_aside(spark, tmp_path):
     out = str(tmp_path / "out")
     [kept] = load_register_csv(spark, str(tmp_path / "register.csv"), out).collect()
     assert (kept["ref_id"], kept["site_name"], kept["installed_capacity_mw"], kept["country"]) == (1, " Moor ", 1250.5, None)
-    rejects = spark.read.parquet(f"{out}/site_register_rejects").select("ref_id", "reason").collect()
+    rejects = read_register_rejects(spark, out).select("ref_id", "reason").collect()
     assert sorted(map(tuple, rejects)) == [(2, "unreadable Installed Capacity (MWelec)"), (3, "unreadable Operational"),
                                            (4, "unreadable No. of Turbines")]
 
@@ -69,6 +73,20 @@ def test_readings_load_goes_past_errors(spark, tmp_path):
     rows = load_readings_json(spark, str(tmp_path / "in"), out).collect()
     moment = dt.datetime(2024, 6, 1)
     assert list(map(tuple, rows)) == [("FUELINST", moment.replace(minute=5), moment, moment.date(), 3, "WIND", None)] * 2
-    reasons = [r["reason"] for r in spark.read.parquet(f"{out}/rejects").collect()]
+    reasons = [r["reason"] for r in read_response_rejects(spark, out).collect()]
     assert sorted(reasons) == ["bad generation", "bad publishTime", "bad publishTime", "not a JSON array", "not a JSON array",
                                "null settlementPeriod"]
+
+
+def test_register_files_are_read_by_their_own_headers(spark, tmp_path):
+    """Editions made up for the test, with their columns in different orders."""
+    names = sorted(CSV_HEADERS)
+    for number, headers in enumerate((names, names[::-1], names)):
+        values = {"Ref ID": str(number), "Site Name": f"site {number}", "Operator (or Applicant)": f"owner, {number}"}
+        lines = [headers, [values.get(h, "") for h in headers]]
+        (tmp_path / f"edition {number}+.csv").write_text("".join(",".join(f'"{v}"' for v in line) + "\n" for line in lines))
+    rows = read_register_csv(spark, str(tmp_path)).select("ref_id", "site_name", "operator_or_applicant").collect()
+    assert sorted(map(tuple, rows)) == [(n, f"site {n}", f"owner, {n}") for n in range(3)]
+    (tmp_path / "cut.csv").write_text("Ref ID,Site Name\n9,x\n")
+    with pytest.raises(AnalysisException):
+        read_register_csv(spark, str(tmp_path))
