@@ -76,12 +76,13 @@ def share_of(value: Column, total: Column) -> Column:
     return F.when(total != F.lit(0), value.cast("double") / total.cast("double"))
 
 
-def with_snapshot_share(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def with_snapshot_share(df: DataFrame, keys: list[str] | None = None, weight: str | None = None) -> DataFrame:
     """Add ``total_generation`` per snapshot and each row's ``percentage_of_total_generation``.
 
     The total is the sum of non-null generation over every row of the
     snapshot present in ``df`` (0 when none), so the caller decides the scope
-    by filtering before or after this step.  The share is a fraction.
+    by filtering before or after this step.  The share is a fraction.  With
+    ``weight`` a row stands for as many equal readings as that column says.
 
     Plan: snapshot totals are a partial (map-side combined) aggregate joined
     back on the snapshot key, instead of a window.  Repeated rows of a
@@ -90,8 +91,9 @@ def with_snapshot_share(df: DataFrame, keys: list[str] | None = None) -> DataFra
     still push below the join to the row side.
     """
     keys = keys or SNAPSHOT_KEYS
+    given = F.col("generation") if weight is None else F.col("generation") * F.col(weight)
     totals = (df.groupBy(*keys)
-              .agg(F.coalesce(F.sum("generation"), F.lit(0)).cast("long").alias("total_generation")))
+              .agg(F.coalesce(F.sum(given), F.lit(0)).cast("long").alias("total_generation")))
     renamed = totals.select(*[F.col(k).alias(f"_snap_{k}") for k in keys], "total_generation")
     cond = [df[k].eqNullSafe(renamed[f"_snap_{k}"]) for k in keys]
     joined = df.join(renamed, on=cond, how="inner")
@@ -106,7 +108,7 @@ def with_settlement_date(df: DataFrame) -> DataFrame:
     return df.withColumn("settlementDate", parse_settlement_date("settlementDate"))
 
 
-def daily_fuel_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+def daily_fuel_stats(df: DataFrame, approx_accuracy: int | None = None, weight: str | None = None) -> DataFrame:
     """Per (settlementDate, group, name): max/median/min generation and share, and the row count.
 
     Aggregates ignore nulls; ``row_count`` counts every row, nulls and
@@ -117,12 +119,15 @@ def daily_fuel_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataF
 
     The exact median keeps, per group, a map of distinct value -> count (with
     map-side partial aggregation), so repeated readings do not grow it; the
-    approximate form is for very long histories.
+    approximate form is for very long histories.  With ``weight`` a row stands
+    for as many equal readings as that column says; medians are then exact.
     """
     gen = F.col("generation")
     share = F.col("percentage_of_total_generation")
 
     def median(c: Column) -> Column:
+        if weight is not None:
+            return F.percentile(c, 0.5, F.col(weight))
         if approx_accuracy is None:
             return F.median(c)
         return F.percentile_approx(c, 0.5, approx_accuracy).cast("double")
@@ -134,7 +139,7 @@ def daily_fuel_stats(df: DataFrame, approx_accuracy: int | None = None) -> DataF
         F.min(share).alias("min_percentage_of_total_generation"),
         F.max(share).alias("max_percentage_of_total_generation"),
         median(share).cast("double").alias("median_percentage_of_total_generation"),
-        F.count(F.lit(1)).alias("row_count"),
+        (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("row_count"),
     ).select(*STATS_COLUMNS))
 
 

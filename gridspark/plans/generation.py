@@ -70,6 +70,17 @@ def daily_fuel_stats(mix: DataFrame) -> DataFrame:
     return gen.daily_fuel_stats(mix)
 
 
+def daily_stats_of_counts(counts: DataFrame, fuel_dim: DataFrame) -> DataFrame:
+    """Daily statistics on domestic shares, from how often (``n``) each value of a fuel occurred in a snapshot."""
+    return (counts
+            .transform(lambda df: gen.enrich_fuel(df, fuel_dim))
+            .transform(gen.exclude_interconnectors)
+            .transform(gen.exclude_pumped_storage)
+            .transform(lambda df: gen.with_snapshot_share(df, weight="n"))
+            .transform(gen.with_settlement_date)
+            .transform(lambda df: gen.daily_fuel_stats(df, weight="n")))
+
+
 def daily_fuel_stats_approx(mix: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Daily fuel statistics with approximate medians (rank error at most ``1 / accuracy``)."""
     return gen.daily_fuel_stats(mix, approx_accuracy=accuracy)

@@ -5,20 +5,20 @@ reading changes its snapshot's total and its day's median), and Spark does
 not run such windows on a stream.  So each micro-batch is handled with
 ``foreachBatch``:
 
-1. the batch's rows are appended to a landed store partitioned by
-   (``settlementDate``, batch id).  Writing with dynamic partition overwrite
-   keyed by the batch id makes the step idempotent: a batch replayed after a
-   failure rewrites the same partitions instead of adding rows twice;
-2. every settlement day the batch touched is recomputed from *all* of its
-   stored rows.  The touched days are a semi-join, so dynamic partition
-   pruning reads only their partitions of the store;
-3. the result replaces exactly those days in the output table (dynamic
-   partition overwrite); other days are untouched.
+1. the batch's rows are merged into what is stored of the settlement days they
+   touch.  The generation mix needs every landed row; the statistics need only
+   how often each value occurred, so repeats and later landings add to a count;
+2. these days' results are computed from the merged state and replace exactly
+   those days in the output table (dynamic partition overwrite).
+
+Each day is stored in one of two slots.  A batch reads the current slot and
+writes the other one, so a batch replayed after a failure finds what it started
+from and repeats itself, and a day never has more files than two writes leave,
+however many batches have touched it.
 
 Progress (which landed files are done) lives in the stream checkpoint, so a
-stopped job restarts where it left off, and a replayed batch is harmless.
-A snapshot never spans two settlement days, so per-day recomputation is
-exact.  Late rows simply touch an older day again.
+stopped job restarts where it left off.  A snapshot never spans two settlement
+days, so per-day recomputation is exact.  Late rows simply touch an older day again.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridspark.operators.generation import SNAPSHOT_KEYS
 from gridspark.plans import generation as gen_plans
 from gridspark.sinks.ingest import STATS_SCHEMA
-from gridspark.sinks.tables import read_back, write_partitioned
+from gridspark.sinks.tables import path_exists, read_back, write_partitioned
 from gridspark.sources.schemas import FUEL_READINGS
 
-BATCH = "_batch"
-STORE_SCHEMA = T.StructType(FUEL_READINGS.fields + [T.StructField(BATCH, T.LongType())])
+#: The slot that holds a day's state, and the batch that wrote it.
+SLOT, BATCH = "_slot", "_batch"
+COUNT_SCHEMA = T.StructType([*(f for f in FUEL_READINGS.fields if f.name in (*SNAPSHOT_KEYS, "fuelType", "generation")),
+                             T.StructField("n", T.LongType())])
 
 MIX_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("publishTime", T.StringType()),
@@ -57,31 +60,48 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def _store_and_recompute(state_dir: str, output: str,
-                         compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    store = f"{state_dir}/landed"
-    table = f"{state_dir}/{output}"
+def merge_into_days(rows: DataFrame, batch_id: int, store: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into the stored state of their settlement days and return these days' state.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*[f.name for f in FUEL_READINGS.fields]).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        write_partitioned(rows, store, ["settlementDate", BATCH])
-        # One row per settlement day in the batch: bounded by the calendar, so
-        # it is broadcast, which lets dynamic partition pruning skip other days.
-        touched = F.broadcast(batch.select("settlementDate").distinct())
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store)
-        day_rows = stored.join(touched, on="settlementDate", how="left_semi").drop(BATCH)
-        write_partitioned(compute(day_rows), table, ["settlementDate"])
+    ``merge`` turns the union of stored and new rows, which have the same
+    columns, into the new state.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    # One row per settlement day in the batch: bounded by the calendar, so it is
+    # broadcast, which lets dynamic partition pruning skip other days.
+    touched = F.broadcast(rows.select("settlementDate").distinct())
+    schema = T.StructType([*rows.schema.fields, T.StructField(SLOT, T.IntegerType()), T.StructField(BATCH, T.LongType())])
+
+    def stored() -> DataFrame:
+        return spark.read.schema(schema).parquet(store).join(touched, "settlementDate", "left_semi")
+
+    state = rows
+    slots = touched.select("settlementDate", F.lit(1).alias("held"))
+    if path_exists(spark, store):
+        earlier = stored().where(F.col(BATCH) < batch_id)
+        slots = earlier.groupBy("settlementDate").agg(F.max_by(SLOT, BATCH).alias("held"))
+        state = earlier.join(F.broadcast(slots), "settlementDate").where(F.col(SLOT) == F.col("held")).select(columns).union(rows)
+    written = (merge(state).join(F.broadcast(slots), "settlementDate", "left")
+               .withColumns({SLOT: 1 - F.coalesce("held", F.lit(1)), BATCH: F.lit(batch_id).cast("long")}).drop("held"))
+    write_partitioned(written, store, ["settlementDate", SLOT])
+    return stored().where(F.col(BATCH) == batch_id).select(columns)
 
-    return apply
+
+def count_values(rows: DataFrame) -> DataFrame:
+    """Rows that are alike in all but ``n``, with their ``n`` added up."""
+    return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n")).select(rows.columns)
 
 
 def start_recompute_by_day(stream: DataFrame, state_dir: str, output: str,
                            compute: Callable[[DataFrame], DataFrame], trigger: dict | None = None,
-                           query_name: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps ``state_dir/output`` equal to ``compute`` over all landed rows."""
+                           query_name: str | None = None, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
+    """Start a stream that keeps ``state_dir/output`` equal to ``compute`` over the merged state of all landed rows."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = merge_into_days(batch, batch_id, f"{state_dir}/landed", merge)
+        write_partitioned(compute(days), f"{state_dir}/{output}", ["settlementDate"])
+
     writer = (stream.writeStream
-              .foreachBatch(_store_and_recompute(state_dir, output, compute))
+              .foreachBatch(apply)
               .option("checkpointLocation", f"{state_dir}/_checkpoint"))
     if query_name:
         writer = writer.queryName(query_name)
@@ -98,10 +118,13 @@ def start_generation_mix_incremental(stream: DataFrame, state_dir: str, fuel_dim
 
 def start_daily_fuel_stats_stream(stream: DataFrame, state_dir: str, fuel_dim: DataFrame,
                                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``state_dir/daily_fuel_stats`` equal to the domestic daily fuel statistics."""
-    def compute(rows: DataFrame) -> DataFrame:
-        return gen_plans.daily_fuel_stats(gen_plans.domestic_generation_share(rows, fuel_dim))
-    return start_recompute_by_day(stream, state_dir, "daily_fuel_stats", compute, trigger)
+    """Keep ``state_dir/daily_fuel_stats`` equal to the domestic daily fuel statistics.
+
+    What is kept of the readings are counts of each value, to which batches add.
+    """
+    counted = stream.withColumn("n", F.lit(1).cast("long")).select(*[f.name for f in COUNT_SCHEMA.fields])
+    return start_recompute_by_day(counted, state_dir, "daily_fuel_stats",
+                                  lambda counts: gen_plans.daily_stats_of_counts(counts, fuel_dim), trigger, merge=count_values)
 
 
 def read_generation_mix(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -74,3 +74,26 @@ def test_weather_streams(spark, sf001, tmp_path):
         stream_weather.read_response_stream(spark, landing + "/*", 1), fc_state).awaitTermination()
     assert_same_rows(weather_plans.latest_forecast(responses).toPandas(),
                      stream_weather.read_latest_forecast(spark, fc_state).toPandas())
+
+
+def test_small_and_repeated_batches_leave_few_files(spark, sf001, tmp_path):
+    readings = read_fuel_readings(spark, sf001).limit(600).checkpoint()
+    store, counted = str(tmp_path / "store"), readings.withColumn("n", F.lit(1).cast("long")).select(*[f.name for f in stream_gen.COUNT_SCHEMA.fields])
+    for number in range(12):
+        part = counted.where(F.pmod(F.xxhash64("publishTime", "fuelType"), F.lit(12)) == number)
+        for _ in range(2):  # the second time as after a stop before the batch was marked as done
+            state = stream_gen.merge_into_days(part, number, store, stream_gen.count_values)
+    touched = {r[0] for r in part.select("settlementDate").distinct().collect()}
+    expected = stream_gen.count_values(counted).where(F.col("settlementDate").isin(touched))
+    assert_same_rows(expected.toPandas(), state.toPandas())
+    days = counted.select("settlementDate").distinct().count()
+    files = [name for _, _, names in os.walk(store) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 2 * days * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) < 12 * days
+
+
+def test_stats_of_counts_equal_those_of_readings(spark, odd):
+    readings, dim = read_fuel_readings(spark, odd), fuel_dimension(spark)
+    counts = stream_gen.count_values(readings.withColumn("n", F.lit(1).cast("long")).select(*[f.name for f in stream_gen.COUNT_SCHEMA.fields]))
+    expected = gen_plans.daily_fuel_stats(gen_plans.domestic_generation_share(readings, dim))
+    assert_same_rows(expected.toPandas(), gen_plans.daily_stats_of_counts(counts, dim).toPandas())
