@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.functions.fuel import FUEL_MAPPING, fuel_dimension
-from gridspark.operators import calendar, clustering, generation as gen_ops, reports, site_output, sites as site_ops, weather as weather_ops
+from gridspark.operators import asof, calendar, clustering, feed_gaps as gaps, generation as gen_ops, reports, site_output, sites as site_ops, weather as weather_ops
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import sites as site_plans
 from gridspark.plans import utilisation as util_plans
@@ -170,8 +170,9 @@ def _capacity(spark: SparkSession, tables_dir: str, as_of: str = CAPACITY_AS_OF)
 
 
 def attach_capacity(spark: SparkSession, tables_dir: str, as_of: str = CAPACITY_AS_OF) -> DataFrame:
-    """Daily domestic fuel statistics joined to that day's cumulative wind capacity."""
-    return util_plans.attach_capacity(domestic_daily_fuel_stats(spark, tables_dir), _capacity(spark, tables_dir, as_of))
+    """Daily domestic fuel statistics with the wind capacity installed at that time."""
+    return asof.as_of_join(domestic_daily_fuel_stats(spark, tables_dir), asof.capacity_changes(_clean_sites(spark, tables_dir), as_of),
+                           "settlementDate", "date", ["cumulative_installed_capacity_mw"])
 
 
 def wind_utilisation(spark: SparkSession, tables_dir: str, as_of: str = CAPACITY_AS_OF) -> DataFrame:
@@ -246,6 +247,18 @@ def wind_only_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wind_only_balance(settled, fuel_dimension(spark))
 
 
+def wind_storage_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much storage wind alone would take to meet all demand, at different degrees of overbuilding it."""
+    settled = gen_ops.settled_readings(read_table(spark, tables_dir, FUEL_HALFHOURLY))
+    return reports.wind_storage_sizing(settled, fuel_dimension(spark))
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the half-hourly feed still lacks, as ranges to fetch again."""
+    settled = gen_ops.settled_readings(read_table(spark, tables_dir, FUEL_HALFHOURLY))
+    return gaps.feed_gaps(settled, fuel_dimension(spark))
+
+
 def cluster_capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which regions carry calm days: capacity share and measured output per wind-site cluster and day."""
     wind = read_table(spark, tables_dir, FUEL_HALFHOURLY).where("fuelType = 'WIND'")

@@ -273,3 +273,34 @@ def wind_only_balance(settled: DataFrame, fuel_dim: DataFrame) -> DataFrame:
         "settlementDate", (F.col("demand") * 0.5).cast("double").alias("demand_mwh"), (F.col("wind") * 0.5).cast("double").alias("wind_mwh"),
         "wind_multiple", F.round((F.col("wind") * F.col("wind_multiple") - F.col("demand")) * 0.5, 3).alias("balance_mwh"),
         F.round(F.col("level") - lowest, 3).alias("store_mwh"))
+
+
+def wind_storage_sizing(settled: DataFrame, fuel_dim: DataFrame, overbuilds: tuple[float, ...] = (1.0, 1.25, 1.5, 2.0, 3.0)) -> DataFrame:
+    """The smallest loss-free store with which wind alone always meets demand, for each degree of overbuilding wind.
+
+    Supply is wind's energy scaled to all demand, times ``overbuild``.  The store
+    starts full; surplus refills it, and what no longer fits is curtailed.
+
+    With the running sum of what supply lacks, the store must hold the largest
+    rise from any earlier low, and what is curtailed is how far the sum falls
+    below zero.  Sums and lows run in two levels, by year and within it.
+    """
+    known = enrich_fuel(settled.where("generation is not null"), fuel_dim)
+    wind = F.when(F.col("fuelType") == "WIND", F.col("generation")).otherwise(0)
+    halves = (known.groupBy(parse_start_time("startTime").alias("at"))
+              .agg(F.sum("generation").alias("demand"), F.sum(wind).alias("wind")).checkpoint())
+    sums = running_total(running_total(halves, "at", "demand", "demand_so_far"), "at", "wind", "wind_so_far")
+    multiple = halves.agg(F.try_divide(F.sum("demand"), F.sum("wind"))).scalar()
+    levels = (sums.withColumn("overbuild", F.explode(F.array(*map(F.lit, overbuilds)))).withColumn("scale", multiple * F.col("overbuild"))
+              .select("overbuild", "at", F.year("at").alias("year"), "demand", (F.col("wind") * F.col("scale") < F.col("demand")).alias("short"),
+                      ((F.col("demand_so_far") - F.col("wind_so_far") * F.col("scale")) * 0.5).alias("lack")).checkpoint())
+    earlier = Window.partitionBy("overbuild").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = levels.groupBy("overbuild", "year").agg(F.min("lack").alias("low")).select("overbuild", "year", F.min("low").over(earlier).alias("before"))
+    within = Window.partitionBy("overbuild", "year").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    low = F.least(F.lit(0.0), F.coalesce("before", F.lit(0.0)), F.min("lack").over(within))
+    sized = (levels.join(years, ["overbuild", "year"]).withColumn("rise", F.col("lack") - low).groupBy("overbuild")
+             .agg(F.max("rise").alias("storage"), (-F.least(F.min("lack"), F.lit(0.0))).alias("curtailed"), F.avg("demand").alias("mean"),
+                  F.avg(F.col("short").cast("int")).alias("short_share"), F.count("lack").alias("n")))
+    known_wind = F.col("n") > 0
+    return sized.select("overbuild", F.round("storage", 3).alias("storage_mwh"), F.try_divide("storage", 24 * F.col("mean")).alias("storage_days"),
+                        F.when(known_wind, F.round("curtailed", 3)).alias("curtailed_mwh"), "short_share")

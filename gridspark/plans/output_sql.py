@@ -21,6 +21,33 @@ SELECT settlementDate, CAST(demand AS DOUBLE) AS demand_mwh, CAST(wind AS DOUBLE
        round(CAST(level - least(min(level) OVER (), 0) AS DOUBLE), 3) AS store_mwh
 FROM levels"""
 
+WIND_STORAGE_SIZING_SQL = f"""WITH settled_halves AS (
+  SELECT startTime, fuelType, generation FROM fuel_halfhourly
+  QUALIFY row_number() OVER (PARTITION BY settlementDate, settlementPeriod, startTime, fuelType
+                             ORDER BY publishTime DESC, landed_at DESC, generation DESC NULLS LAST) = 1),
+halves AS (SELECT startTime, sum(generation) * 0.5 AS demand, coalesce(sum(generation) FILTER (fuelType = 'WIND'), 0) * 0.5 AS wind
+           FROM settled_halves WHERE generation IS NOT NULL AND fuelType IN ({_CODES}) GROUP BY 1),
+lacks AS (SELECT overbuild, startTime, demand, wind * overbuild * sum(demand) OVER (PARTITION BY overbuild)
+                 / nullif(sum(wind) OVER (PARTITION BY overbuild), 0) AS supply
+          FROM halves, (VALUES (1.0::DOUBLE), (1.25), (1.5), (2.0), (3.0)) AS degrees(overbuild)),
+sums AS (SELECT *, sum(demand - supply) OVER (PARTITION BY overbuild ORDER BY startTime) AS lack FROM lacks),
+rises AS (SELECT *, lack - least(0, min(lack) OVER (PARTITION BY overbuild ORDER BY startTime)) AS rise FROM sums)
+SELECT overbuild, round(max(rise), 3) AS storage_mwh, max(rise) / (48 * avg(demand)) AS storage_days,
+       CASE WHEN count(lack) > 0 THEN round(-least(0, min(lack)), 3) END AS curtailed_mwh, avg(CAST(supply < demand AS INT)) AS short_share
+FROM rises GROUP BY overbuild"""
+
+FEED_GAPS_SQL = f"""WITH present AS (
+  SELECT DISTINCT fuelType, strptime(startTime, '%Y-%m-%dT%H:%M:%SZ') AS half FROM (
+    SELECT * FROM fuel_halfhourly QUALIFY row_number() OVER (PARTITION BY settlementDate, settlementPeriod, startTime, fuelType
+                                                             ORDER BY publishTime DESC, landed_at DESC, generation DESC NULLS LAST) = 1)
+  WHERE generation IS NOT NULL AND fuelType IN ({_CODES})),
+expected AS (SELECT fuelType, unnest(generate_series(min(half), max(half), INTERVAL 30 MINUTE)) AS half FROM present GROUP BY fuelType),
+missing AS (SELECT * FROM expected ANTI JOIN present USING (fuelType, half)),
+numbered AS (SELECT *, half - INTERVAL 30 MINUTE * dense_rank() OVER (ORDER BY half) AS gap FROM missing)
+SELECT min(half) AS gap_start, max(half) + INTERVAL 30 MINUTE AS gap_end, count(DISTINCT half) AS half_hours,
+       count(DISTINCT fuelType) AS fuels, count(*) AS missing_values
+FROM numbered GROUP BY gap"""
+
 READINGS_CTE = f"""sites AS (SELECT * FROM ({CLEAN_WIND_SITES_SQL}) WHERE installed_capacity_mw > 0),
 final AS (SELECT * FROM site_output WHERE quantity IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY ref_id, settlementDate, settlementPeriod ORDER BY landed_at DESC, quantity DESC) = 1),

@@ -60,6 +60,8 @@ CASES = {
     "wind_only_balance": (jobs.wind_only_balance, o.WIND_ONLY_BALANCE_SQL),
     "cluster_capacity_factor": (jobs.cluster_capacity_factor, o.CLUSTER_CAPACITY_FACTOR_SQL),
     "wind_power_curve": (jobs.wind_power_curve, o.WIND_POWER_CURVE_SQL),
+    "wind_storage_sizing": (jobs.wind_storage_sizing, o.WIND_STORAGE_SIZING_SQL),
+    "feed_gaps": (jobs.feed_gaps, o.FEED_GAPS_SQL),
 }
 
 # The odd table set (nulls, repeated rows, repeated keys) for the core paths.
@@ -69,6 +71,7 @@ ODD_CASES = [
     "cumulative_capacity", "running_capacity", "encode_technology", "standardize_coordinates",
     "validate_weather", "flatten_weather", "weather_history", "latest_forecast", "forecast_at_horizon",
     "forecast_skill", "wind_only_balance", "cluster_capacity_factor", "wind_power_curve",
+    "forecast_timeline", "attach_capacity", "wind_storage_sizing", "feed_gaps",
 ]
 
 
