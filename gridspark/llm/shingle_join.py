@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from gridspark.llm.arrow_parts import parts
 from gridspark.llm.components import connected_components
 from gridspark.llm.stored import small_side, stored
 
@@ -35,6 +36,8 @@ from gridspark.llm.stored import small_side, stored
 BAND_WIDTH = 2.5
 #: Longs of the fixed-width sketch with which candidates are compared.
 SKETCH_LONGS = 16
+#: Bytes of text that a worker takes on at once, unless one text is longer.
+PART_BYTES = 2_000_000
 #: Passes that compare each document with one other document of a bucket before all remaining pairs are compared.
 LEADER_PASSES = 2
 
@@ -113,7 +116,7 @@ def _describe(words: int, percent: int):
                         ("sketch", pa.list_(pa.int64())), ("pieces", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, "text", PART_BYTES)):
             rows = []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), words)
@@ -127,7 +130,7 @@ def _describe(words: int, percent: int):
 
 def _similar(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, "text_a", PART_BYTES)):
             keep = []
             for one, two in zip(batch.column(2), batch.column(3), strict=True):
                 a, b = shingle_hashes(one.as_py(), words), shingle_hashes(two.as_py(), words)
@@ -195,10 +198,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links, groups = None, None
     for _ in range(LEADER_PASSES):
         now = apart(groups)
-        ends = now.groupBy("piece").agg(F.min(F.struct("grp", "id")).alias("low"), F.max(F.struct("grp", "id")).alias("high"))
-        pairs = (now.join(ends.where("low.grp < high.grp"), "piece")
-                 .select("id", F.when(F.col("grp") == F.col("low.grp"), F.col("high.id")).otherwise(F.col("low.id")).alias("other"))
-                 .distinct())
+        # members outside a bucket's largest group meet one document of that group
+        sizes = now.groupBy("piece", "grp").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        main = sizes.groupBy("piece").agg(F.max(F.struct("n", "grp", "id")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        pairs = (now.alias("m").join(main.alias("b"), (F.col("m.piece") == F.col("b.piece")) & (F.col("m.grp") != F.col("b.main.grp")))
+                 .select("m.id", F.col("b.main.id").alias("other")).distinct())
         near = (pairs.join(known.alias("a"), F.col("a.id") == pairs["id"]).join(known.alias("b"), F.col("b.id") == F.col("other"))
                 .where(_may_be_similar(percent))
                 .groupBy(F.col("a.id").alias("a")).agg(F.min("other").alias("b")))
