@@ -3,7 +3,9 @@
 A template is text with ``{{ expression }}`` and the statements ``for x in y``
 ... ``endfor``, ``if`` ... ``elif`` ... ``else`` ... ``endif`` and
 ``generation`` ... ``endgeneration``, each between ``{%`` and ``%}``.  What a
-``generation`` block renders is what a model learns to write.
+``generation`` block renders is what a model learns to write.  Text between
+``{#`` and ``#}`` is a comment.  Inside a loop, ``loop.first`` and
+``loop.last`` tell whether the item is the first or last one.
 
 Expressions know quoted strings, names, ``name.key``, ``==``, ``!=``, ``not``,
 ``and``, ``or``, ``+``, parentheses and ``value | filter``.  Keys look up
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 Piece = tuple[str, bool]
 Scope = dict[str, object]
 
-_TAGS = re.compile(r"\{\{(.*?)\}\}|\{%-?\s*(.*?)\s*-?%\}", re.DOTALL)
+_TAGS = re.compile(r"\{\{(.*?)\}\}|\{%-?\s*(.*?)\s*-?%\}|\{#.*?#\}", re.DOTALL)
 _TOKENS = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|([A-Za-z_]\w*)|(==|!=|[|+().]))""", re.DOTALL)
 _ESCAPES = {"n": "\n", "t": "\t"}
 
@@ -95,6 +97,8 @@ def _parse(source: str) -> list[tuple]:
         if tag[1] is not None:
             open_[-1][1].append(("show", _Expression(tag[1]).tree))
             continue
+        if tag[2] is None:
+            continue
         word, _, rest = tag[2].partition(" ")
         if word == "for" and (loop := re.fullmatch(r"\s*(\w+)\s+in\s+(.+)", rest, re.DOTALL)):
             open_[-1][1].append(("for", loop[1], _Expression(loop[2]).tree, body := []))
@@ -193,8 +197,12 @@ def _choice(branches: list[tuple[Callable, Callable]]) -> Callable[[Scope], Iter
 
 def _loop(name: str, items: Callable, body: Callable) -> Callable[[Scope], Iterator[Piece]]:
     def run(scope: Scope) -> Iterator[Piece]:
-        for item in items(scope) or ():
-            yield from body({**scope, name: item})
+        following, first, end = iter(items(scope) or ()), True, object()
+        item = next(following, end)
+        while item is not end:
+            after = next(following, end)
+            yield from body({**scope, name: item, "loop": {"first": first, "last": after is end}})
+            item, first = after, False
     return run
 
 
@@ -202,6 +210,7 @@ def compile_template(source: str, filters: dict[str, Callable[[str], str]] | Non
     """A function that renders the template, piece by piece, with the names in a given mapping.
 
     Each piece is a text and whether it lies in a ``generation`` block.  Loops
-    take their items one at a time, so an iterator need never be held whole.
+    take their items one at a time, and one ahead to know the last, so an iterator
+    need never be held whole.
     """
     return _closure(_parse(source), filters or {}, False)

@@ -61,20 +61,28 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist(held, schema=schema)
 
 
+def _noted(turns: Iterator[dict], asked: list) -> Iterator[dict]:
+    """``turns``, with an entry in ``asked`` whenever the template goes on to another one."""
+    for turn in turns:
+        asked.append(True)
+        yield turn
+    asked.append(True)
+
+
 def _formatted(template: str):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         render = compile_template(template, {"escape": escape})
         for chat, turns in groupby(_rows(batches), key=lambda row: row["conv_id"]):
-            texts, learned, size, part = [], [], 0, 0
-            for turn in turns:
-                for text, own in render({"turns": [turn]}):
-                    if own and text:
-                        learned.append([size, size + len(text)])
-                    texts.append(text)
-                    size += len(text)
-                if size >= PART_CHARS:
+            texts, learned, size, part, asked = [], [], 0, 0, []
+            for text, own in render({"turns": _noted(turns, asked)}):
+                if asked and size >= PART_CHARS:
                     yield {"conv_id": chat, "part": part, "text": "".join(texts), "learned": learned}
                     texts, learned, size, part = [], [], 0, part + 1
+                asked.clear()
+                if own and text:
+                    learned.append([size, size + len(text)])
+                texts.append(text)
+                size += len(text)
             if texts or not part:
                 yield {"conv_id": chat, "part": part, "text": "".join(texts), "learned": learned}
 
@@ -89,7 +97,8 @@ def format_chats(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     text (start and end, in code points) that a model learns to write.  Nearly
     every chat has a single part; a very long one has several, in order and in
     one partition, so a chat of any length is formatted in little memory.
-    The template is applied to one turn at a time, as ``turns``.
+    The template renders the chat as a whole and may loop over ``turns`` once;
+    text around the loop appears once.
 
     Null roles and texts are empty.  Turns of equal place are ordered by role
     and text, and repeated turns are kept.  Rows without ``conv_id`` make up one chat.
