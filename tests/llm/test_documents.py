@@ -235,6 +235,33 @@ def test_texts_that_name_no_licence_match_none():
     assert [matcher.best(t)[1] for t in ("License: MIT", "the GPL version 3 license")] == ["MIT", "GPL-3.0"]
 
 
+@pytest.mark.parametrize("text,licence", [
+    ("GNU General Public License, version 2", "GPL-2.0"),
+    ("GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("GNU Library General Public License, version 2", "LGPL-2.0"),
+    ("the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("GNU Free Documentation License, Version 1.3", None),
+    ("licensed under the GPL", None),
+    ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("License: GPLv3", "GPL-3.0"),
+    ("redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or later", "GPL-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n combine it with a work under version 3 of the GNU Affero General Public License", "GPL-3.0"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International Public License", "CC-BY-ND-4.0"),
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+    ("Licensed under the Apache License, Version 1.0", None),
+    ("This file is not licensed under the MIT License", None),
+    ("Not yours. Licensed under the MIT License", "MIT"),
+    ("permission is hereby granted to print this photo", None),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided", "BSD-2-Clause"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted. Nor may its name endorse products", "BSD-3-Clause"),
+])
+def test_licences_of_one_family_are_told_apart(text, licence):
+    found = licences.Matcher(licences.TEMPLATES).best(text)
+    assert (found and found[1]) == licence
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
