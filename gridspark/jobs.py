@@ -273,6 +273,20 @@ def wind_power_curve(spark: SparkSession, tables_dir: str, within_km: float = 50
     return site_output.wind_power_curve(read_table(spark, tables_dir, SITE_OUTPUT), _clean_sites(spark, tables_dir), weather, within_km)
 
 
+def weather_expected_output(spark: SparkSession, tables_dir: str, as_of: str = CAPACITY_AS_OF) -> DataFrame:
+    """Did wind farms deliver what the weather allowed: expected against actual load, hour by hour."""
+    wind = gen_ops.settled_readings(read_table(spark, tables_dir, FUEL_HALFHOURLY).where("fuelType = 'WIND'"))
+    clean = _clean_sites(spark, tables_dir)
+    weather = weather_ops.history_hours(read_weather_responses(spark, tables_dir))
+    return site_output.weather_expected_output(read_table(spark, tables_dir, SITE_OUTPUT), clean, weather, wind, asof.capacity_changes(clean, as_of))
+
+
+def wind_complementarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Is it calm everywhere at once: how wind-site clusters move together, against the distance between them."""
+    sites = site_plans.stand_in_clustered_sites(_clean_sites(spark, tables_dir))
+    return site_output.wind_complementarity(cluster_capacity_factor(spark, tables_dir), clustering.cluster_centers(sites))
+
+
 # --- weather ----------------------------------------------------------------
 
 def flatten_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

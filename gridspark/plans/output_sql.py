@@ -1,7 +1,7 @@
 """DuckDB SQL stating the wind balance, the clusters' capacity factors and the power curve."""
 
 from gridspark.functions.fuel import FUEL_MAPPING
-from gridspark.plans.sites_sql import ASSIGN_CLUSTERS_SQL, CLEAN_WIND_SITES_SQL
+from gridspark.plans.sites_sql import ASSIGN_CLUSTERS_SQL, CLEAN_WIND_SITES_SQL, CLUSTER_CENTERS_SQL, CUMULATIVE_CAPACITY_SQL
 from gridspark.plans.weather_sql import WEATHER_HISTORY_SQL
 
 _CODES = ", ".join(f"'{code}'" for code, _, _ in FUEL_MAPPING)
@@ -66,16 +66,43 @@ SELECT c.settlementDate, c.cluster, c.mw AS installed_capacity_mw, c.mw / sum(c.
        o.mwh AS output_mwh, o.mwh / o.possible AS capacity_factor, w.mw AS national_wind_mw
 FROM capacity c LEFT JOIN output o USING (settlementDate, cluster) LEFT JOIN wind w USING (settlementDate)"""
 
-WIND_POWER_CURVE_SQL = f"""WITH {READINGS_CTE},
-observed AS (SELECT latitude, longitude, time, arg_max(windSpeed, response_id) AS speed
+NEAREST_CTE = f"""observed AS (SELECT latitude, longitude, time, arg_max(windSpeed, response_id) AS speed
              FROM ({WEATHER_HISTORY_SQL}) WHERE windSpeed IS NOT NULL GROUP BY 1, 2, 3),
 distances AS (SELECT s.ref_id, p.latitude, p.longitude,
                      2 * 6371 * asin(sqrt(pow(sin(radians(s.latitude - p.latitude) / 2), 2) + cos(radians(s.latitude))
                        * cos(radians(p.latitude)) * pow(sin(radians(s.longitude - p.longitude) / 2), 2))) AS km
               FROM sites s, (SELECT DISTINCT latitude, longitude FROM observed) p),
-nearest AS (SELECT * FROM distances WHERE km <= 50 QUALIFY row_number() OVER (PARTITION BY ref_id ORDER BY km, latitude, longitude) = 1),
+nearest AS (SELECT * FROM distances WHERE km <= 50 QUALIFY row_number() OVER (PARTITION BY ref_id ORDER BY km, latitude, longitude) = 1)"""
+
+WIND_POWER_CURVE_SQL = f"""WITH {READINGS_CTE}, {NEAREST_CTE},
 pairs AS (SELECT r.technology_type, r.ref_id, CAST(floor(o.speed) AS INTEGER) AS wind_speed_ms, r.quantity / (r.installed_capacity_mw * 0.5) AS load
           FROM readings r JOIN nearest n USING (ref_id)
           JOIN observed o ON o.latitude = n.latitude AND o.longitude = n.longitude AND o.time = date_trunc('hour', r.startTime))
 SELECT technology_type, wind_speed_ms, count(DISTINCT ref_id) AS sites, count(*) AS readings, avg(load) AS mean_load, median(load) AS median_load
 FROM pairs GROUP BY 1, 2"""
+
+WEATHER_EXPECTED_OUTPUT_SQL = f"""WITH {READINGS_CTE}, {NEAREST_CTE},
+curve AS ({WIND_POWER_CURVE_SQL}),
+halves AS (SELECT strptime(startTime, '%Y-%m-%dT%H:%M:%SZ') AS half, generation FROM fuel_halfhourly WHERE fuelType = 'WIND'
+           QUALIFY row_number() OVER (PARTITION BY settlementDate, settlementPeriod, startTime
+                                      ORDER BY publishTime DESC, landed_at DESC, generation DESC NULLS LAST) = 1),
+wind AS (SELECT date_trunc('hour', half) AS hour, avg(generation) AS wind_mw FROM halves WHERE generation IS NOT NULL GROUP BY 1),
+expected AS (SELECT o.time AS hour, count(*) AS sites, sum(s.installed_capacity_mw) AS covered_mw,
+                    sum(s.installed_capacity_mw * c.mean_load) / sum(s.installed_capacity_mw) AS expected_load
+             FROM sites s JOIN nearest n USING (ref_id) JOIN observed o ON o.latitude = n.latitude AND o.longitude = n.longitude
+             JOIN curve c ON c.technology_type = s.technology_type AND c.wind_speed_ms = floor(o.speed)
+             WHERE s.date_operational <= CAST(o.time AS DATE) GROUP BY 1)
+SELECT hour, sites, covered_mw, expected_load, wind_mw, wind_mw / nullif(k.cumulative_installed_capacity_mw, 0) AS actual_load
+FROM expected JOIN wind USING (hour) LEFT JOIN ({CUMULATIVE_CAPACITY_SQL}) k ON k.date = CAST(hour AS DATE)"""
+
+WIND_COMPLEMENTARITY_SQL = f"""WITH factors AS (SELECT settlementDate, cluster, capacity_factor AS f FROM ({CLUSTER_CAPACITY_FACTOR_SQL}) WHERE capacity_factor IS NOT NULL),
+centres AS ({CLUSTER_CENTERS_SQL}),
+pairs AS (SELECT a.cluster AS cluster_a, b.cluster AS cluster_b, count(*) AS days,
+                 CASE WHEN min(a.f) < max(a.f) AND min(b.f) < max(b.f) THEN greatest(-1, least(1, corr(a.f, b.f))) END AS correlation,
+                 count(*) FILTER (a.f < 0.1 OR b.f < 0.1) AS calm_days, count(*) FILTER (a.f < 0.1 AND b.f < 0.1) AS both_calm_days
+          FROM factors a JOIN factors b ON a.settlementDate = b.settlementDate AND a.cluster < b.cluster GROUP BY 1, 2)
+SELECT cluster_a, cluster_b,
+       round(2 * 6371 * asin(sqrt(pow(sin(radians(a.latitude - b.latitude) / 2), 2) + cos(radians(a.latitude))
+             * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2))), 3) AS distance_km,
+       days, correlation, calm_days, both_calm_days
+FROM pairs JOIN centres a ON a.cluster = cluster_a JOIN centres b ON b.cluster = cluster_b"""

@@ -62,6 +62,8 @@ CASES = {
     "wind_power_curve": (jobs.wind_power_curve, o.WIND_POWER_CURVE_SQL),
     "wind_storage_sizing": (jobs.wind_storage_sizing, o.WIND_STORAGE_SIZING_SQL),
     "feed_gaps": (jobs.feed_gaps, o.FEED_GAPS_SQL),
+    "weather_expected_output": (jobs.weather_expected_output, o.WEATHER_EXPECTED_OUTPUT_SQL),
+    "wind_complementarity": (jobs.wind_complementarity, o.WIND_COMPLEMENTARITY_SQL),
 }
 
 # The odd table set (nulls, repeated rows, repeated keys) for the core paths.
@@ -72,6 +74,7 @@ ODD_CASES = [
     "validate_weather", "flatten_weather", "weather_history", "latest_forecast", "forecast_at_horizon",
     "forecast_skill", "wind_only_balance", "cluster_capacity_factor", "wind_power_curve",
     "forecast_timeline", "attach_capacity", "wind_storage_sizing", "feed_gaps",
+    "weather_expected_output", "wind_complementarity",
 ]
 
 
