@@ -88,3 +88,16 @@ def test_matches_sql_sf001(spark, sf001, name):
 def test_matches_sql_odd(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(duckdb_result(odd, sql), job(spark, odd).toPandas())
+
+
+@pytest.mark.parametrize("name,settings,was,now", [
+    ("scan_generation", {"start": "2015-01-01T00:20:00Z", "end": "2024-12-31T12:00:00Z"}, "2019-12-31 23:59:59", "2024-12-31 12:00:00"),
+    ("low_share_days", {"threshold": 0.9}, "< 0.1", "< 0.9"),
+    ("low_wind_spells", {"threshold": 0.9}, "< 0.1", "< 0.9"),
+])
+def test_matches_sql_with_settings_that_find_rows(spark, sf001, name, settings, was, now):
+    """The small tables hold no rows for the standard settings of these queries."""
+    job, sql = CASES[name]
+    expected = duckdb_result(sf001, sql.replace(was, now))
+    assert len(expected)
+    assert_same_rows(expected, job(spark, sf001, **settings).toPandas())
