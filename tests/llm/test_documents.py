@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -123,6 +125,26 @@ def test_fingerprints(spark, docs, texts):
     assert same == 1 and 1 >= close > 0.5 > apart >= 0 and unknown is None
 
 
+def _digest_by_hand(text: str) -> str:
+    data, counts = text.encode(), [0] * 256
+    for a, b, c in zip(data, data[1:], data[2:]):
+        counts[(a + 256 * b + 65536 * c) * 0x9E3779B1 % 2**32 >> 24] += 1
+    cuts = [sorted(counts)[k] for k in (63, 127, 191)]
+    quartiles = [sum(count > cut for cut in cuts) for count in counts]
+    packed = [sum(quartiles[i + k] << 2 * k for k in range(4)) for i in range(0, 256, 4)]
+    return bytes([min(255, round(8 * math.log2(len(data) + 1))), *packed]).hex()
+
+
+def test_fingerprints_match_brute_force(texts):
+    marks = [fingerprints.digest(text) for text in texts[:60]]
+    assert marks == [_digest_by_hand(text or "") for text in texts[:60]]
+    quartiles = [[byte >> k & 3 for byte in bytes.fromhex(mark)[1:] for k in (0, 2, 4, 6)] for mark in marks]
+    lengths = [int(mark[:2], 16) for mark in marks]
+    expected = [1 - min(1, sum(abs(x - y) for x, y in zip(quartiles[0], other)) / (1.25 * 256) + 0.01 * abs(lengths[0] - length))
+                for other, length in zip(quartiles, lengths)]
+    assert fingerprints.compare(pd.Series([marks[0]] * len(marks)), pd.Series(marks)).tolist() == pytest.approx(expected)
+
+
 def test_highest_quotients():
     rng = random.Random(2)
     for _ in range(50):
