@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridspark.session import new_run_dir
 from gridspark.sinks.ingest import reading_fault, type_readings
 from gridspark.sinks.versions import is_written, read_parts, replace_parts
 from gridspark.sources import schemas
@@ -37,19 +38,27 @@ def type_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each element is taken apart on its own, so a bad one costs no other.  What
     :func:`type_readings` rejects or whose generation is no whole number is a
     reject, and so is a response that is no JSON array, such as an error answer.
+    Responses are parsed once, into a table in the shared working folder that
+    both results read.
     """
-    elements = F.when(F.col("value").rlike(r"\A\s*\["), F.from_json("value", "array<string>"))
-    given = responses.select("response", "value", elements.alias("elements"))
+    spark, path = responses.sparkSession, new_run_dir(responses.sparkSession, "response-elements")
+    listed = F.transform(F.when(F.col("value").rlike(r"\A\s*\["), F.from_json("value", "array<string>")),
+                         lambda element: F.struct(element.alias("element"), F.lit(True).alias("listed")))
+    whole = F.array(F.struct(F.col("value").alias("element"), F.lit(False).alias("listed")))
     fields = [f for f in schemas.FUEL_READINGS.fields if f.name != "landed_at"]
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
-    read = (given.select("response", F.explode("elements").alias("element")).withColumn("r", F.from_json("element", texts))
-            .select("response", "element", F.col("r.generation").alias("given"),
+    read = (responses.select("response", F.explode(F.coalesce(listed, whole)).alias("e")).select("response", "e.*")
+            .withColumn("r", F.from_json("element", texts))
+            .select("response", "element", "listed", F.col("r.generation").alias("given"),
                     *[F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields]))
-    reason = F.coalesce(reading_fault(), F.when(F.col("given").isNotNull() & F.col("generation").isNull(), F.lit("bad generation")))
-    marked = read.withColumn("reason", reason)
+    reason = F.when(~F.col("listed"), F.lit("not a JSON array")).otherwise(F.coalesce(
+        reading_fault(), F.when(F.col("given").isNotNull() & F.col("generation").isNull(), F.lit("bad generation"))))
+    marked = read.withColumn("reason", reason).select(
+        "response", F.when(F.col("reason").isNotNull(), F.col("element")).alias("element"), "reason", *[f.name for f in fields])
+    marked.write.parquet(path)
+    marked = spark.read.schema(marked.schema).parquet(path)
     typed, _ = type_readings(marked.where("reason is null").withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
-    no_array = given.where("elements is null").select("response", F.col("value").alias("element"), F.lit("not a JSON array").alias("reason"))
-    return typed.drop("landed_at"), marked.where("reason is not null").select("response", "element", "reason").union(no_array)
+    return typed.drop("landed_at"), marked.where("reason is not null").select("response", "element", "reason")
 
 
 def read_response_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,12 +90,11 @@ def merge_publish_ranges(responses: DataFrame, out_dir: str) -> DataFrame:
     """
     spark, path = responses.sparkSession, f"{out_dir}/readings"
     typed, rejects = type_responses(responses)
-    new = typed.groupBy(*READING_KEYS).agg(F.max("generation").alias("generation")).checkpoint()
-    days = new.select("settlementDate").distinct()
-    merged = new.withColumn("later", F.lit(1))
+    days = typed.select("settlementDate").distinct()
+    merged = typed.withColumn("later", F.lit(True))
     if is_written(spark, path):
-        merged = merged.unionByName(read_parts(spark, path, ANSWERED_READINGS, days).withColumn("later", F.lit(0)))
-    merged = merged.groupBy(*READING_KEYS).agg(F.max(F.struct("later", "generation")).alias("last"))
-    replace_parts(merged.select(*READING_KEYS, "last.generation"), path, F.col("settlementDate"), days)
+        merged = merged.unionByName(read_parts(spark, path, ANSWERED_READINGS, days).withColumn("later", F.lit(False)))
+    newest = F.when(F.max("later"), F.max(F.when(F.col("later"), F.col("generation")))).otherwise(F.max("generation"))
+    replace_parts(merged.groupBy(*READING_KEYS).agg(newest.alias("generation")), path, F.col("settlementDate"), days)
     replace_parts(rejects, f"{out_dir}/rejects", F.col("response"), responses.select("response"))
     return read_parts(spark, path, ANSWERED_READINGS)

@@ -95,6 +95,18 @@ def test_overlapping_ranges_merge_by_reading(spark, tmp_path):
     assert responses.read_response_rejects(spark, out).count() == 0
 
 
+def test_answers_are_parsed_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(text: str) -> str:
+        parsed.add(1)
+        return text
+
+    answers = spark.createDataFrame([(name, _answer((1, 5, "WIND"))) for name in "abc"], "response string, value string")
+    merged = responses.merge_publish_ranges(answers.withColumn("value", F.udf(counted)("value")), str(tmp_path))
+    assert merged.count() == 1 and parsed.value == 3
+
+
 def test_timeline_answers_many_moments_as_single_calls_do(spark, sf001):
     table = spark.read.schema(WEATHER_RESPONSES).parquet(f"{sf001}/weather_responses.parquet")
     timeline = plans.forecast_timeline(table).checkpoint()
