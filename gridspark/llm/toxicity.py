@@ -114,9 +114,12 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Classifier:
     With texts of one class only, or none, the score is below one half for all.
     """
     rng, toxic = np.random.default_rng(seed), np.asarray(toxic, bool)
-    split = [words_of(t) for t in texts]
-    known = {w: features(w) for w in set().union(*split)} if split else {}
-    ids = [np.array([known[w] for w in words], np.int64).reshape(-1, 1 + len(BEGINNINGS)) for words in split]
+    # texts are kept as numbers of their distinct words, which takes a tenth of the memory of the words
+    known: dict[bytes, int] = {}
+    texts = [np.fromiter((known.setdefault(w, len(known)) for w in words_of(t)), np.int32) for t in texts]
+    rows = np.fromiter((row for w in known for row in features(w)), np.int32).reshape(-1, 1 + len(BEGINNINGS))
+    languages = np.fromiter((_LANGUAGE.get(w, 0) for w in known), np.int8)
+    del known
     order = rng.permutation(len(texts))
     held = np.zeros(len(texts), bool)
     for kind in (True, False):
@@ -125,7 +128,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Classifier:
 
     found = np.zeros((2, SLOTS), np.float32)
     for i in fit:
-        found[int(toxic[i]), np.unique(ids[i])] += 1
+        found[int(toxic[i]), np.unique(rows[texts[i]])] += 1
     seen, share = found.sum(axis=0), toxic[fit].mean() if fit else 0.5
     learned = seen >= LEAST_DOCUMENTS
     embeddings = rng.normal(0, 0.1, (SLOTS, DEPTH)).astype(np.float32) * learned[:, None]
@@ -143,9 +146,10 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Classifier:
 
     for _ in range(EPOCHS):
         for i in rng.permutation(fit):
-            if not len(ids[i]):
+            if not len(texts[i]):
                 continue
-            vectors = embeddings[ids[i]].sum(axis=1)
+            ids = rows[texts[i]]
+            vectors = embeddings[ids].sum(axis=1)
             out, places = model.pooled(vectors)
             out[~np.isfinite(out)] = -1
             active = np.maximum(out, 0)
@@ -164,13 +168,11 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Classifier:
                     at = places[own] + j
                     change = filters[width][j] * back[own]
                     filters[width][j] -= vectors[at].T * back[own]
-                    rows = ids[i][at]
-                    for column in rows.T:
+                    for column in ids[at].T:
                         np.subtract.at(embeddings, column, change.T * learned[column][:, None])
 
-    logits = np.array([model.logit(embeddings[x].sum(axis=1)) if len(x) else model.offset for x in ids])
-    spoken = np.array([_language(np.bincount([_LANGUAGE.get(w, 0) for w in words], minlength=len(FUNCTION_WORDS) + 1))
-                       for words in split])
+    logits = np.array([model.logit(embeddings[rows[x]].sum(axis=1)) if len(x) else model.offset for x in texts])
+    spoken = np.array([_language(np.bincount(languages[x], minlength=len(FUNCTION_WORDS) + 1)) for x in texts])
     model.thresholds[:] = _threshold(logits[held], toxic[held])
     for k in range(1, len(model.thresholds)):
         own = held & (spoken == k)

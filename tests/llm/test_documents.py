@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -284,6 +285,16 @@ def test_licences_of_one_family_are_told_apart(text, licence):
     assert (found and found[1]) == licence
 
 
+def test_training_keeps_texts_small():
+    texts = [" ".join(f"word{(i * j) % 5000}" for j in range(4000)) for i in range(400)]
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, np.zeros(len(texts), bool))
+        assert tracemalloc.get_traced_memory()[1] < 80e6  # their words take more than that as objects
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
