@@ -36,9 +36,31 @@ def history_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:
 
 def hours_to_store(checked: DataFrame, kind: str, ingested_at=None) -> DataFrame:
     """Hour rows of valid responses, with the position by which copies in other loads are told."""
-    columns = HISTORY_COLUMNS if kind == HISTORY else FORECAST_COLUMNS
-    hours = w.valid_hours(checked, kind, keep=columns[:columns.index("time")]).dropDuplicates(["response_id", w.POSITION])
-    return hours.select(*columns, w.POSITION).withColumn("timestamp", ingest_time(ingested_at))
+    return _stamped(w.valid_hours(checked, kind, keep=_carried(kind)), kind, ingested_at)
+
+
+def load_rows(responses: DataFrame, kind: str) -> DataFrame:
+    """What a load stores of its responses, hours and rejects, from one parse; to be written before it is used."""
+    return w.hours_and_rejects(w.checked_responses(responses, kind), kind, keep=_carried(kind))
+
+
+def hours_of_load(rows: DataFrame, kind: str, ingested_at=None) -> DataFrame:
+    """:func:`hours_to_store` from the written :func:`load_rows`."""
+    return _stamped(rows.where(F.col("_check.reason").isNull()), kind, ingested_at)
+
+
+def _columns(kind: str) -> list[str]:
+    return HISTORY_COLUMNS if kind == HISTORY else FORECAST_COLUMNS
+
+
+def _carried(kind: str) -> list[str]:
+    """The response's own columns on its hour rows."""
+    return _columns(kind)[:_columns(kind).index("time")]
+
+
+def _stamped(hours: DataFrame, kind: str, ingested_at) -> DataFrame:
+    return (hours.dropDuplicates(["response_id", w.POSITION]).select(*_columns(kind), w.POSITION)
+            .withColumn("timestamp", ingest_time(ingested_at)))
 
 
 def forecast_from_checked(checked: DataFrame, ingested_at=None) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 from gridspark.functions.times import try_parse_date, try_parse_iso_z
 from gridspark.operators.generation import STATS_COLUMNS
 from gridspark.operators.sites import project_site_columns
-from gridspark.operators.weather import POSITION, checked_responses, distinct_hours, rejected
+from gridspark.operators.weather import POSITION, distinct_hours, rejected
 from gridspark.plans import generation as gen_plans
 from gridspark.plans import weather as weather_plans
 from gridspark.functions.payload import FORECAST, HISTORY
-from gridspark.sinks.tables import read_back, write_partitioned
+from gridspark.session import new_run_dir
+from gridspark.sinks.tables import read_back, write_partitioned, write_table
 from gridspark.sinks.versions import read_parts, replace_parts
 from gridspark.sources import schemas
 from gridspark.sources.register import register_csv_rows
@@ -164,17 +165,19 @@ def read_published_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _weather_load(spark: SparkSession, responses: DataFrame, kind: str, out_dir: str, table: str,
                   ingested_at, schema: T.StructType, load: str | None) -> DataFrame:
-    """Write one load's hours and rejects; both passes parse where the rows lie and keep nothing in memory.
+    """Write one load's hours and rejects; the bodies are parsed once, into a working table that both are read from.
 
     A repeated load replaces itself whole and no other.
     """
     name = load or uuid.uuid4().hex
     this = spark.createDataFrame([(name,)], "load string")
-    checked = checked_responses(responses, kind)
-    hours = weather_plans.hours_to_store(checked, kind, ingested_at)
+    parsed, path = weather_plans.load_rows(responses, kind), new_run_dir(spark, f"{table}_load")
+    write_table(parsed, path)
+    parsed = read_back(spark, path, parsed.schema)
+    hours = weather_plans.hours_of_load(parsed, kind, ingested_at)
     # Monthly partitions: an hourly table partitioned by day makes many tiny files.
     replace_parts(hours.withColumn("month", F.date_format("time", "yyyy-MM")), f"{out_dir}/{table}", F.lit(name), this, ("month",))
-    replace_parts(rejected(checked), f"{out_dir}/{table}_rejects", F.lit(name), this)
+    replace_parts(rejected(parsed), f"{out_dir}/{table}_rejects", F.lit(name), this)
     return distinct_hours(read_parts(spark, f"{out_dir}/{table}", _with_position(schema))).select(*[f.name for f in schema.fields])
 
 

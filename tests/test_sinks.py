@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from gridspark import jobs
 from gridspark.functions.fuel import fuel_dimension
 from gridspark.sinks import ingest
@@ -53,6 +55,26 @@ def test_ingest_rejects_with_reasons(spark, tmp_path):
         "bad publishTime", "bad settlementDate", "bad startTime", "null settlementPeriod"]
 
 
+def test_a_weather_load_reads_each_body_once(spark, tmp_path):
+    # Made-up responses: two hours, no hours and a body that is not JSON.
+    hour = '{"time": "2024-01-01T0%d:00:00+00:00", ' + ", ".join(f'"{p}": {{"sg": 1.5}}' for p in schemas.HISTORY_PARAMETERS) + "}"
+    bodies = ['{"hours": [%s, %s]}' % (hour % 0, hour % 1), '{"hours": []}', "broken"]
+    at = dt.datetime(2024, 1, 1)
+    responses = spark.createDataFrame([(i, "history", 50.0, 1.0, at, at, at, at, b) for i, b in enumerate(bodies)], schemas.WEATHER_RESPONSES)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    hours = ingest.ingest_weather_history(spark, responses.withColumn("payload", counted("payload")), str(tmp_path))
+    assert read.value == len(bodies)
+    assert sorted((r["response_id"], r["time"].hour, r["windSpeed"]) for r in hours.collect()) == [(0, 0, 1.5), (0, 1, 1.5)]
+    rejects = ingest.read_rejects(spark, str(tmp_path / "weather_history_rejects"))
+    assert [(r["response_id"], r["reason"]) for r in rejects.collect()] == [(2, "no hours")]
+
+
 def test_write_layers_manifest(spark, sf001, tmp_path):
     manifest = jobs.write_layers(spark, sf001, out_dir=str(tmp_path / "lake")).collect()
     by_table = {(r["layer"], r["table"]): r["rows"] for r in manifest}
