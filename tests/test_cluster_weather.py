@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridspark.operators.reports import wind_weather_by_cluster
+from gridspark.operators.reports import near_site_clusters, wind_weather_by_cluster
 
 
 def _km(lat1, lon1, lat2, lon2):
@@ -72,3 +72,19 @@ def test_matches_brute_force(spark):
         assert (row.national_wind_generation_mw, row.national_wind_share) == pytest.approx(exp[6:])
         c = centres[centres["cluster"] == row.cluster].iloc[0]
         assert row.cluster_capacity_mw == pytest.approx(c["cap"]) and row.sites == c["sites"]
+
+
+def test_points_can_be_labelled_before_their_hours(spark):
+    sites = spark.createDataFrame([(1, 57.0, -3.0, 5.0, 0), (2, 52.0, -1.0, 7.0, 4)],
+                                  "ref_id long, latitude double, longitude double, installed_capacity_mw double, cluster int")
+    points = spark.createDataFrame([(1, 57.1, -3.1), (2, 52.2, -0.9), (3, 50.0, 2.0)], "response_id long, latitude double, longitude double")
+    labelled = near_site_clusters(points, sites)
+    assert labelled.columns == [*points.columns, "cluster"]
+    assert sorted((r["response_id"], r["cluster"]) for r in labelled.collect()) == [(1, 0), (2, 4)]
+    values = "timestamp_ntz'2024-01-01 00:00:00' as time", "double(response_id) as windSpeed", "90D as windDirection"
+    wind = spark.createDataFrame([("2024-01-01T00:00:00Z", 1000, 0.2)], "startTime string, generation bigint, percentage_of_total_generation double")
+    reports = [wind_weather_by_cluster(sites, p.selectExpr("*", *values), wind).orderBy("cluster").collect() for p in (points, labelled)]
+    assert reports[0] == reports[1] and len(reports[0]) == 2
+    # rows that have a label keep it, so no hour is compared with the centres again
+    moved = labelled.withColumn("cluster", 4 - labelled["cluster"]).selectExpr("*", *values)
+    assert {r["cluster"]: r["mean_wind_speed"] for r in wind_weather_by_cluster(sites, moved, wind).collect()} == {4: 1.0, 0: 2.0}
