@@ -15,7 +15,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.stored import stored
+from gridspark.llm.stored import small_table, stored
 
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,7 +96,8 @@ def _laid_out(docs: DataFrame, weights: tuple[float, ...], seed: int) -> DataFra
                   .select("doc_id", "source", "size", "place"), "mixing")
     lanes = stored(rows.groupBy("source", "place.lane").agg(F.sum("size").alias("words")), "mixing-lanes")
     plan = shares({r[0]: r[1] for r in lanes.groupBy("source").agg(F.sum("words")).collect()}, weights)
-    table = docs.sparkSession.createDataFrame(
+    table = small_table(
+        docs.sparkSession,
         [(s.source, s.size, s.target, *divmod(min(BLOCK_WORDS * sum(s.blocks), MOST_REPEATS * s.size), max(1, s.size)),
           [BLOCK_WORDS * sum(s.blocks[:k + 1]) for k in range(len(s.blocks))]) for s in plan],
         "name string, source_size long, target double, rounds long, rest long, shard_ends array<long>")

@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.stored import stored
+from gridspark.llm.stored import small_table, stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Strict patterns.  A run is only tried from its start, or from where the last match ended, which finds the same
@@ -120,7 +120,7 @@ def train_classifier(found: DataFrame) -> str:
     if not rows:
         return "false"
     names = [*votes, *KINDS]
-    table = found.sparkSession.createDataFrame(rows, [*names, "label", "weight"])
+    table = small_table(found.sparkSession, rows, ", ".join(f"{c} double" for c in [*names, "label", "weight"]))
     model = LogisticRegression(weightCol="weight", regParam=0.01).fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
     terms = [f"{c!r}D * {v}" for c, v in zip(model.coefficients.toArray().tolist(), [*(f"x.{v}" for v in votes), *(f"int(x.kind = '{k}')" for k in KINDS)])]
     return f"{model.intercept!r}D + {' + '.join(terms)} > 0"

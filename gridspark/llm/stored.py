@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridspark.session import new_run_dir
 
@@ -30,3 +33,14 @@ def small_side(keys: DataFrame) -> DataFrame:
     no data.  Beyond the bound the join shuffles both sides.
     """
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows made on the driver.
+
+    It is handed over as Arrow data.  A list of rows would start Python workers
+    on the executors, which then stay and hold memory.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -225,11 +225,12 @@ def scorer(docs: DataFrame, model: Classifier):
     """A function that scores a text column of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(DoubleType())
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # texts leave Arrow one by one, so that a worker never holds a batch of them twice
+    @F.arrow_udf(DoubleType())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _Words(shared.value)
         for texts in batches:
-            yield texts.map(words.score).astype(float)
+            yield pa.array((words.score(text.as_py()) for text in texts), pa.float64(), size=len(texts))
     return score
 
 

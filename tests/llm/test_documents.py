@@ -10,10 +10,12 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from gridspark.llm import byte_pairs, fingerprints, licences, mixing, personal_data, shingle_join, toxicity
+from gridspark.llm.stored import small_table
 
 SCHEMA = "doc_id long, text string, source string, id int, size string, n_chars long"
 
@@ -295,6 +297,25 @@ def test_training_keeps_texts_small():
         tracemalloc.stop()
 
 
+def test_scoring_takes_texts_out_of_a_batch_one_by_one(spark):
+    score = toxicity.scorer(spark.range(1), toxicity.train([], np.array([]))).func
+    texts = pa.array(["x" * 100_000] * 400)
+    tracemalloc.start()
+    try:
+        scores, = score(iter([texts]))
+        assert len(scores) == len(texts) and tracemalloc.get_traced_memory()[1] < texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_small_tables_need_no_python_workers(spark):
+    rows = [("a", 1.5, [1, 2]), (None, 2.0, [])]
+    table = small_table(spark, rows, "name string, x double, ends array<long>")
+    assert [tuple(r) for r in table.collect()] == rows
+    assert "ExistingRDD" not in table._jdf.queryExecution().executedPlan().toString()
+    assert small_table(spark, [], "name string, x double").count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
